@@ -19,13 +19,13 @@ DEFAULT_ZONE = "America/Los_Angeles"
 HEADLINE_ROUTE = "/"
 
 
-def first_prediction(predictions: DataFrame) -> DataFrame:
-    """``area, ts, prediction`` of each area's oldest scored row (ts, then load_id).
+def first_prediction(predictions: DataFrame, order: Sequence[str] = ("ts", "load_id")) -> DataFrame:
+    """``area, ts, prediction`` of each area's oldest scored row (by ``order``).
 
     ``min_by`` is combined map-side, so only one row per area and partition
     reaches the shuffle.
     """
-    first = F.min_by(F.struct("ts", "prediction"), F.struct("ts", "load_id"))
+    first = F.min_by(F.struct("ts", "prediction"), F.struct(*order))
     return predictions.groupBy("area").agg(first.alias("f")).select("area", "f.ts", "f.prediction")
 
 
@@ -59,9 +59,10 @@ def series_arrays(series: DataFrame, zone: str = DEFAULT_ZONE,
 
 
 def area_summary(predictions: DataFrame, series: DataFrame, zone: str = DEFAULT_ZONE,
-                 tiebreak: Sequence[str] = ("load_id",)) -> DataFrame:
+                 tiebreak: Sequence[str] = ("load_id",),
+                 first_order: Sequence[str] = ("ts", "load_id")) -> DataFrame:
     """``area, first_prediction_mw, chart_date, hours, loads`` for areas in both inputs."""
-    head = first_prediction(predictions).select(
+    head = first_prediction(predictions, first_order).select(
         "area", round_half_away("prediction").alias("first_prediction_mw"))
     pts = series.groupBy("area").agg(
         F.min("time").alias("first_time"), _ordered_points(series, tiebreak).alias("pts"))

@@ -55,3 +55,11 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     summary = fs.getContentSummary(p)
     status = fs.getFileStatus(p)
     return f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}"
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
