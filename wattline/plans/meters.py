@@ -19,8 +19,12 @@ from wattline.operators.incremental import hourly_table, refresh_hourly, upsert_
 from wattline.plans.storage import input_fingerprint, keyed_dir, path_exists, run_dir
 from wattline.sources import meter_readings as mr
 
-HOUR_ORDER = [F.col("ts").asc()]
-HOUR_ORDER_DESC = [F.col("ts").desc()]
+
+
+def hour_order(descending: bool = False) -> list:
+    """Hourly series have one row per area and hour, so time alone orders them."""
+    return [F.col("ts").desc() if descending else F.col("ts").asc()]
+
 FEATURE_COLUMNS = ("area", "ts", "mw") + feat.FEATURES
 
 
@@ -107,15 +111,15 @@ def trailing_24h_meter_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten imputed features over every area's whole hourly series."""
-    return feat.feature_table(_hourly_series(spark, data_dir), n=None, oldest_first=HOUR_ORDER,
-                              newest_first=HOUR_ORDER_DESC).select(*FEATURE_COLUMNS)
+    return feat.feature_table(_hourly_series(spark, data_dir), n=None, oldest_first=hour_order(),
+                              newest_first=hour_order(True)).select(*FEATURE_COLUMNS)
 
 
 def meter_area_summary(spark: SparkSession, data_dir: str, zone: str = reports.DEFAULT_ZONE) -> DataFrame:
     """Dashboard summary per area from meter-built hourly load."""
     hourly = _hourly_series(spark, data_dir)
-    feats = feat.feature_table(hourly, n=None, oldest_first=HOUR_ORDER, newest_first=HOUR_ORDER_DESC)
-    recent = series.latest_n(feats, series.DEFAULT_WORKING_SET, HOUR_ORDER_DESC)
+    feats = feat.feature_table(hourly, n=None, oldest_first=hour_order(), newest_first=hour_order(True))
+    recent = series.latest_n(feats, series.DEFAULT_WORKING_SET, hour_order(True))
     preds = fc.score_fixed_ensemble(recent, keys=("area", "ts"))
     tail = series.trailing_demand(hourly, keys=())
     return reports.area_summary(preds, tail, zone, tiebreak=(), first_order=("ts",))
@@ -124,7 +128,7 @@ def meter_area_summary(spark: SparkSession, data_dir: str, zone: str = reports.D
 def _meter_model_dir(spark: SparkSession, data_dir: str) -> str:
     path = keyed_dir(spark, "meter_next_hour_model", input_fingerprint(spark, meter_readings_path(data_dir)))
     if not path_exists(spark, f"{path}/report/_SUCCESS"):
-        trained, report = fc.train_gbt(_hourly_series(spark, data_dir), oldest_first=HOUR_ORDER)
+        trained, report = fc.train_gbt(_hourly_series(spark, data_dir), oldest_first=hour_order())
         trained.save(path)
         report.write.mode("overwrite").parquet(f"{path}/report")
     return path
@@ -134,4 +138,4 @@ def meter_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour forecast per area from a model trained on meter-built series."""
     trained = fc.TrainedModel.load(spark, _meter_model_dir(spark, data_dir))
     return fc.next_hour_forecast(_hourly_series(spark, data_dir), trained,
-                                 oldest_first=HOUR_ORDER, newest_first=HOUR_ORDER_DESC)
+                                 oldest_first=hour_order(), newest_first=hour_order(True))
