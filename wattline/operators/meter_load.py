@@ -9,7 +9,7 @@ every input partition before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.numbers import LOAD_DECIMAL
@@ -63,6 +63,29 @@ def on_hourly_grid(sums: DataFrame, bounds: DataFrame | None = None) -> DataFram
     )
 
 
+def fill_hour_gaps(hourly: DataFrame, empty: dict[str, object]) -> DataFrame:
+    """Insert the missing hours between each area's consecutive rows.
+
+    Each row carries the hours up to the area's next row (found with
+    ``lead`` over the area's hours) and one ``explode`` emits the row and its
+    gap hours, whose other columns take ``empty``.  One pass over the hourly
+    rows; no grid join and no second evaluation of the input.
+    """
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    with_next = hourly.withColumn("_next", F.lead("ts").over(Window.partitionBy("area").orderBy("ts")))
+    nxt = F.col("_next")
+    cols = [c for c in hourly.columns if c not in ("area", "ts")]
+    gap_hours = F.when(nxt > F.col("ts") + one_hour,
+                       F.sequence(F.col("ts") + one_hour, nxt - one_hour, one_hour))
+    own = F.struct(F.col("ts").alias("ts"), *[F.col(c).alias(c) for c in cols])
+    gap = F.transform(
+        F.coalesce(gap_hours, F.array().cast("array<timestamp>")),
+        lambda h: F.struct(h.alias("ts"), *[F.lit(empty[c]).cast(hourly.schema[c].dataType).alias(c) for c in cols]),
+    )
+    rows = with_next.select("area", F.explode(F.concat(F.array(own), gap)).alias("r"))
+    return rows.select("area", "r.*")
+
+
 def hourly_area_load(current: DataFrame) -> DataFrame:
     """``area, ts, mw, n_meters``: one row per area and hour on a gap-free grid."""
-    return on_hourly_grid(hourly_sums(current))
+    return fill_hour_gaps(hourly_sums(current), {"mw": None, "n_meters": 0})

@@ -89,21 +89,19 @@ def regularize_hourly(readings: DataFrame) -> DataFrame:
 
     Hours run from the area's first to its last reading.  ``mw`` is the mean
     of the non-null loads at that hour (repeats averaged, summed exactly) and
-    null for a gap; ``n_rows`` counts the readings, 0 for a gap.  The grid is
-    generated per area with ``sequence``/``explode`` from its bounds, which are
-    one row per area; no cross join.
+    null for a gap; ``n_rows`` counts the readings, 0 for a gap.  Gap hours
+    are generated between consecutive hours of an area in one pass.
     """
+    from wattline.operators.meter_load import fill_hour_gaps
+
     hourly = readings.groupBy("area", "ts").agg(
         F.sum(nan_to_null("mw").cast(LOAD_DECIMAL)).alias("_sum"),
         F.count(nan_to_null("mw")).alias("_cnt"),
         F.count(F.lit(1)).cast("int").alias("n_rows"),
-    )
-    grid = hourly.groupBy("area").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).select(
-        "area", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts")
-    )
-    return grid.join(hourly, ["area", "ts"], "left").select(
+    ).select(
         "area",
         "ts",
         F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / F.col("_cnt")).alias("mw"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
+        "n_rows",
     )
+    return fill_hour_gaps(hourly, {"mw": None, "n_rows": 0})

@@ -34,8 +34,26 @@ TYPED_COLUMNS = ("reading_id", "meter_id", "area", "ts", "mw", "quality_flag", "
 
 
 def read_meter_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered readings from Parquet with the declared schema."""
-    return spark.read.schema(METER_READINGS_SCHEMA).parquet(path)
+    """Read delivered readings from Parquet with the declared schema.
+
+    The scan is spread over the cluster's parallelism when the files arrive
+    in fewer splits than that (see :func:`spread_small_scan`).
+    """
+    return spread_small_scan(spark.read.schema(METER_READINGS_SCHEMA).parquet(path))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the default parallelism.
+
+    A table stored as one large row group is read by a single task, and all
+    map-side work before the first shuffle (parsing, partial aggregation)
+    would run on one core.  A large table arrives in many splits and is left
+    alone, so this adds no shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def parse_readings(raw: DataFrame) -> DataFrame:
@@ -64,17 +82,22 @@ def split_readings(raw: DataFrame, drop_copies: bool = True) -> tuple[DataFrame,
     ``reading_id``); an upsert downstream makes that step unnecessary, as
     copies tie on every ordering key.
     """
-    src = raw.dropDuplicates(["reading_id"]) if drop_copies else raw
-    parsed = parse_readings(src)
+    parsed = parse_readings(raw)
     valid = parsed.where("_valid").select(*TYPED_COLUMNS)
-    quarantine = src.where(parse_iso_offset("interval_start_gmt").isNull()).select(
+    # Copies are identical, so deduplicating after the split gives the same
+    # rows; the quarantine's shuffle then carries only the few bad rows.
+    bad = raw.where(parse_iso_offset("interval_start_gmt").isNull()).select(
         "reading_id", "interval_start_gmt", F.lit("bad_ts").alias("reason"))
-    return valid, quarantine
+    if drop_copies:
+        valid = valid.dropDuplicates(["reading_id"])
+        bad = bad.dropDuplicates(["reading_id"])
+    return valid, bad
 
 
 def write_ingested_readings(raw: DataFrame, readings_path: str, quarantine_path: str) -> None:
     """Write typed readings, partitioned by interval day, and the quarantine."""
     valid, quarantine = split_readings(raw)
-    valid.withColumn("ts_date", utc_date("ts")).write.mode("overwrite") \
+    # Rebalance on the day: a few evenly sized files per day instead of one per task and day.
+    valid.withColumn("ts_date", utc_date("ts")).hint("rebalance", "ts_date").write.mode("overwrite") \
         .partitionBy("ts_date").parquet(readings_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
