@@ -247,6 +247,20 @@ def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(readings(spark, data_dir)).select(*FEATURE_COLUMNS)
 
 
+def report_left_out_areas(spark: SparkSession, data_dir: str) -> str:
+    """Write the areas the feature table leaves out (``area, n_rows``); return the folder."""
+    out = run_dir(spark, "left_out_areas")
+    feat.history_check(readings(spark, data_dir)).where(~F.col("ready")).select("area", "n_rows") \
+        .write.mode("overwrite").parquet(out)
+    return out
+
+
+def feature_table_with_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`load_feature_table` after writing the report of left-out areas."""
+    report_left_out_areas(spark, data_dir)
+    return load_feature_table(spark, data_dir)
+
+
 def load_feature_table_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(readings(spark, data_dir), n=None).select(*FEATURE_COLUMNS)
 
@@ -256,7 +270,11 @@ def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scaling.assemble_features(load_feature_table(spark, data_dir))
+    """Feature arrays of complete rows; rows with a missing feature are written
+    to a side output (``load_id, area, missing``) first."""
+    feats = load_feature_table(spark, data_dir)
+    scaling.incomplete_rows(feats).write.mode("overwrite").parquet(run_dir(spark, "incomplete_feature_rows"))
+    return scaling.assemble_features(feats)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
