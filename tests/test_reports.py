@@ -30,14 +30,14 @@ def test_json_writers_write_one_folder_per_area(spark, tmp_path):
 
 
 def test_serve_requests_unknown_area_and_bad_zone(spark):
-    summary = spark.createDataFrame([("A-TAC", 1095, None, None, None)],
-                                    "area string, first_prediction_mw bigint, chart_date date, hours array<int>, loads array<double>")
-    tail = spark.createDataFrame([(1, "A-TAC", dt.datetime(2024, 3, 30, 6, tzinfo=dt.timezone.utc), 1.0)],
-                                 "load_id long, area string, time timestamp, MW double")
+    summary = spark.createDataFrame(
+        [("A-TAC", 1095, None, None, None, dt.datetime(2024, 3, 30, 6, tzinfo=dt.timezone.utc), 1)],
+        "area string, first_prediction_mw bigint, chart_date date, hours array<int>, loads array<double>, "
+        "first_time timestamp, n_points int")
     req = spark.createDataFrame([(1, " a-tac", "Asia/Tokyo", "/"), (2, "A-TAC", "Mars/Olympus", "/demand-chart"),
                                  (3, "UNKNOWN-TAC", None, "/")],
                                 "request_id long, tac_area_name string, viewer_time_zone string, route string")
-    out = {r.request_id: r for r in reports.serve_viewer_requests(req, summary, tail, region_zone_ids(spark)).collect()}
+    out = {r.request_id: r for r in reports.serve_viewer_requests(req, summary, region_zone_ids(spark)).collect()}
     assert (out[1].area, out[1].zone, out[1].headline_mw, out[1].chart_date, out[1].n_points) == \
         ("A-TAC", "Asia/Tokyo", 1095, dt.date(2024, 3, 30), 1)
     assert (out[2].zone, out[2].headline_mw, out[2].chart_date) == ("UTC", None, dt.date(2024, 3, 30))

@@ -9,8 +9,11 @@ Two scorers share one shape, ``load_id, area, ts, prediction``:
   (the saved trees compiled into one Catalyst expression).
 
 The trained model forecasts the next hour.  Its target is the next hour's
-load minus the row's 4-row mean, in units of the area's load deviation, so
-one model serves areas whose levels differ by orders of magnitude.
+load minus the row's own load (the 4-row mean when that is missing), in
+units of the area's typical hourly change (the lower median of absolute
+hour-to-hour changes, which feed spikes do not inflate): the trees learn the correction to
+"next hour equals this hour", and one model serves areas whose levels
+differ by orders of magnitude.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.features import (
     FEATURES,
+    lower_median,
     MEDIAN_FILLED,
     MIN_HISTORY,
     feature_medians,
@@ -109,6 +113,25 @@ def with_next_hour_label(raw: DataFrame, oldest_first: Sequence[Column] | None =
     )
 
 
+def with_hourly_change(rows: DataFrame) -> DataFrame:
+    """Add ``_abs_change``, |load - previous load|, the input of :func:`load_scale`."""
+    return rows.withColumn("_abs_change", F.abs(F.col("mw") - F.col("lag_1")))
+
+
+def load_scale() -> Column:
+    """An area's typical hourly change: lower median of ``_abs_change``.
+
+    Use as an aggregate or as a window over the area.  Unlike the standard
+    deviation it ignores rare spikes of a hundred times the load.
+    """
+    return lower_median("_abs_change")
+
+
+def _anchor() -> Column:
+    # The load the forecast is a correction of: the row's own load, else its 4-row mean.
+    return F.coalesce(F.col("mw"), F.col("avg_4"))
+
+
 def _target(label: Column, anchor: Column, std: Column) -> Column:
     return F.when(std.isNotNull() & (std != 0), (label - anchor) / std).otherwise(label - anchor)
 
@@ -119,7 +142,7 @@ def _from_target(pred: Column, anchor: Column, std: Column) -> Column:
 
 def prepare_for_model(features: DataFrame, moments: DataFrame) -> DataFrame:
     """Standardize features with saved moments and add the model vector and scale columns."""
-    z = standardize_with(features.join(moments.select("area", "mean_mw", "std_mw"), "area"), moments.drop("mean_mw", "std_mw"))
+    z = standardize_with(features.join(moments.select("area", "mean_mw", "scale_mw"), "area"), moments.drop("mean_mw", "scale_mw"))
     return z.withColumn("features", to_vector(F.array(*[F.col(c) for c in Z_FEATURES])))
 
 
@@ -130,12 +153,18 @@ def split_time(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> dt.date
 
 
 def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
-              holdout_days: int = HOLDOUT_DAYS, max_iter: int = 60, max_depth: int = 5,
-              step_size: float = 0.1, seed: int = SEED) -> tuple[TrainedModel, DataFrame]:
+              holdout_days: int = HOLDOUT_DAYS, max_iter: int = 30, max_depth: int = 5,
+              step_size: float = 0.2, seed: int = SEED,
+              loss: str = "squared",
+              max_change: float = 50.0) -> tuple[TrainedModel, DataFrame]:
     """Train a next-hour GBT over every area's full history; return it and a report.
 
     Rows later than the latest time minus ``holdout_days`` are held out.
-    Medians and moments come from training rows only.  The report has one
+    Medians and moments come from training rows only.  Training ignores rows
+    whose next-hour change exceeds ``max_change`` typical hourly changes:
+    such jumps are feed spikes the features cannot foresee, and fitting them
+    teaches large corrections for the ordinary hours that follow a spike.
+    ``loss="absolute"`` is the more robust choice when jumps remain common.  The report has one
     row: ``n_train, n_test, rmse_model, rmse_persistence`` on the holdout,
     persistence being the row's own load.
     """
@@ -149,17 +178,19 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
     usable = filled.where(complete_flag() & F.col("label").isNotNull() & F.col("mw").isNotNull())
     train_rows = usable.where("_train")
     moments = feature_moments_wide(train_rows).join(
-        train_rows.groupBy("area").agg(exact_mean("mw").alias("mean_mw"), F.stddev_samp("mw").alias("std_mw")),
+        with_hourly_change(train_rows).groupBy("area").agg(
+            exact_mean("mw").alias("mean_mw"), load_scale().alias("scale_mw")),
         "area",
     )
     prepared = prepare_for_model(usable, moments).withColumn(
-        "target", _target(F.col("label"), F.col("avg_4"), F.col("std_mw"))
+        "target", _target(F.col("label"), _anchor(), F.col("scale_mw"))
     ).cache()
     gbt = GBTRegressor(featuresCol="features", labelCol="target", predictionCol="z_prediction",
-                       maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed)
-    model = gbt.fit(prepared.where("_train"))
+                       maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed,
+                       lossType=loss)
+    model = gbt.fit(prepared.where(F.col("_train") & (F.abs("target") <= max_change)))
     scored = model.transform(prepared).withColumn(
-        "prediction", _from_target(F.col("z_prediction"), F.col("avg_4"), F.col("std_mw"))
+        "prediction", _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw"))
     )
     test = ~F.col("_train")
     report = scored.agg(
@@ -184,15 +215,15 @@ def score_saved_model(features: DataFrame, model: GBTRegressionModel,
     rows = features.where(complete_flag())
     if moments is None:
         g = Window.partitionBy("area")
-        rows = standardize_columns(rows).select(
+        rows = with_hourly_change(standardize_columns(rows)).select(
             "*",
             (F.sum(F.col("mw").cast("decimal(38,6)")).over(g).cast("double") / F.count("mw").over(g)).alias("mean_mw"),
-            F.stddev_samp("mw").over(g).alias("std_mw"),
+            load_scale().over(g).alias("scale_mw"),
         ).withColumn("features", to_vector(F.array(*[F.col(c) for c in Z_FEATURES])))
     else:
         rows = prepare_for_model(rows, moments)
     scored = model.transform(rows)
-    return scored.select(*keys, _from_target(F.col("z_prediction"), F.col("avg_4"), F.col("std_mw")).alias("prediction"))
+    return scored.select(*keys, _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw")).alias("prediction"))
 
 
 def newest_feature_rows(readings: DataFrame, medians: DataFrame,
@@ -257,15 +288,15 @@ def tree_walk_expression(spark: SparkSession, model_path: str, inputs: Sequence[
 def score_with_tree_walk(spark: SparkSession, features: DataFrame, model_path: str,
                          keys: Sequence[str] = ("load_id", "area", "ts")) -> DataFrame:
     """Score feature rows with the compiled tree walk (per-area statistics from the rows)."""
-    rows = standardize_columns(features.where(complete_flag()))
+    rows = with_hourly_change(standardize_columns(features.where(complete_flag())))
     g = Window.partitionBy("area")
     rows = rows.select(
         "*",
         (F.sum(F.col("mw").cast("decimal(38,6)")).over(g).cast("double") / F.count("mw").over(g)).alias("mean_mw"),
-        F.stddev_samp("mw").over(g).alias("std_mw"),
+        load_scale().over(g).alias("scale_mw"),
     )
     pred = tree_walk_expression(spark, f"{model_path}/model", [F.col(c) for c in Z_FEATURES])
-    return rows.select(*keys, _from_target(pred, F.col("avg_4"), F.col("std_mw")).alias("prediction"))
+    return rows.select(*keys, _from_target(pred, _anchor(), F.col("scale_mw")).alias("prediction"))
 
 
 def model_trees(model: GBTRegressionModel) -> list[tuple[int, float, int, int]]:

@@ -60,17 +60,24 @@ def series_arrays(series: DataFrame, zone: str = DEFAULT_ZONE,
 
 def area_summary(predictions: DataFrame, series: DataFrame, zone: str = DEFAULT_ZONE,
                  tiebreak: Sequence[str] = ("load_id",),
-                 first_order: Sequence[str] = ("ts", "load_id")) -> DataFrame:
-    """``area, first_prediction_mw, chart_date, hours, loads`` for areas in both inputs."""
+                 first_order: Sequence[str] = ("ts", "load_id"),
+                 with_series_stats: bool = False) -> DataFrame:
+    """``area, first_prediction_mw, chart_date, hours, loads`` for areas in both inputs.
+
+    With ``with_series_stats`` it also keeps ``first_time`` and ``n_points`` of
+    the series, which page views need in their own zone.
+    """
     head = first_prediction(predictions, first_order).select(
         "area", round_half_away("prediction").alias("first_prediction_mw"))
     pts = series.groupBy("area").agg(
         F.min("time").alias("first_time"), _ordered_points(series, tiebreak).alias("pts"))
+    stats = [F.col("first_time"), F.size("pts").alias("n_points")] if with_series_stats else []
     chart = pts.select(
         "area",
         local_date("first_time", zone).alias("chart_date"),
         F.transform("pts", lambda p: local_hour(p["time"], zone)).alias("hours"),
         F.transform("pts", lambda p: p["MW"]).alias("loads"),
+        *stats,
     )
     return head.join(chart, "area")
 
@@ -103,25 +110,24 @@ def write_prediction_json(predictions: DataFrame, path: str) -> None:
         .partitionBy("area").text(path)
 
 
-def serve_viewer_requests(requests: DataFrame, summary: DataFrame, series: DataFrame,
-                          known_zones: list[str]) -> DataFrame:
+def serve_viewer_requests(requests: DataFrame, summary: DataFrame, known_zones: list[str]) -> DataFrame:
     """Answer each page view with its area's headline and chart date in its zone.
 
+    ``summary`` is :func:`area_summary` with ``with_series_stats``.  Output is
     ``request_id, area, zone, headline_mw, chart_date, n_points``.  Unknown
     areas get null area, headline, date and count; an invalid or missing zone
-    falls back to UTC; the headline is only for the ``/`` route.
+    falls back to UTC; the headline is only for the ``/`` route.  The summary
+    has one row per area, so adaptive execution broadcasts it after
+    measuring it.
     """
-    per_area = summary.select("area", "first_prediction_mw").join(
-        series.groupBy("area").agg(F.min("time").alias("first_time"),
-                                   F.count(F.lit(1)).cast("int").alias("n_points")),
-        "area",
-    )
+    per_area = summary.select(F.col("area").alias("_area"), "first_prediction_mw", "first_time",
+                              F.col("n_points").cast("int").alias("n_points"))
     req = requests.select(
         "request_id", "route",
         canonical_area("tac_area_name").alias("area"),
         valid_zone("viewer_time_zone", known_zones).alias("zone"),
     )
-    joined = req.join(per_area.withColumnRenamed("area", "_area"), F.col("area") == F.col("_area"), "left")
+    joined = req.join(per_area, F.col("area") == F.col("_area"), "left")
     return joined.select(
         "request_id",
         F.col("_area").alias("area"),

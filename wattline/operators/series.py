@@ -65,12 +65,13 @@ def project_series(readings: DataFrame, keys: Sequence[str] = ("load_id",)) -> D
 def trailing_hours(readings: DataFrame, hours: int = DEFAULT_TAIL_HOURS) -> DataFrame:
     """Rows of each area with ``ts`` in ``(latest - hours, latest]``, per-area latest.
 
-    The per-area latest time is a grouped aggregate joined back on ``area``:
-    the aggregate is combined map-side, and the joined side has one row per
-    area, so adaptive execution broadcasts it after measuring it.
+    The latest time is a window maximum over the area, so the input is
+    evaluated once.  An area's rows form one hourly series, whose length is
+    bounded by the time span, not by the volume of raw readings.
     """
-    cut = cutoff_timestamp(readings, hours).select("area", "cutoff")
-    return readings.join(cut, "area").where(F.col("ts") > F.col("cutoff")).drop("cutoff")
+    latest = F.max("ts").over(Window.partitionBy("area"))
+    return readings.withColumn("_cutoff", cutoff_before(latest, hours)) \
+        .where(F.col("ts") > F.col("_cutoff")).drop("_cutoff")
 
 
 def trailing_demand(readings: DataFrame, hours: int = DEFAULT_TAIL_HOURS,

@@ -324,9 +324,9 @@ def export_predictions_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_viewer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_viewer_requests(spark, f"{data_dir.rstrip('/')}/viewer_requests.parquet")
-    tail = trailing_24h_demand(spark, data_dir)
-    summary = area_summary(spark, data_dir)
-    return reports.serve_viewer_requests(requests, summary, tail, region_zone_ids(spark))
+    summary = reports.area_summary(score_fixed_ensemble(spark, data_dir), trailing_24h_demand(spark, data_dir),
+                                   CHART_ZONE, with_series_stats=True)
+    return reports.serve_viewer_requests(requests, summary, region_zone_ids(spark))
 
 
 # ------------------------------------------------------------------ quality

@@ -104,6 +104,13 @@ def _hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_area_load(spark, data_dir).select("area", "ts", "mw")
 
 
+def _materialized_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    # For jobs that use the series more than once: one row per area and hour,
+    # written once to the shared checkpoint folder instead of re-deriving it
+    # from the readings in every branch.
+    return _hourly_series(spark, data_dir).checkpoint(eager=True)
+
+
 def trailing_24h_meter_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's last 24 hourly rows from meter-built load, as ``area, time, MW``."""
     return series.trailing_demand(_hourly_series(spark, data_dir), keys=())
@@ -117,7 +124,7 @@ def meter_load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_area_summary(spark: SparkSession, data_dir: str, zone: str = reports.DEFAULT_ZONE) -> DataFrame:
     """Dashboard summary per area from meter-built hourly load."""
-    hourly = _hourly_series(spark, data_dir)
+    hourly = _materialized_hourly_series(spark, data_dir)
     feats = feat.feature_table(hourly, n=None, oldest_first=hour_order(), newest_first=hour_order(True))
     recent = series.latest_n(feats, series.DEFAULT_WORKING_SET, hour_order(True))
     preds = fc.score_fixed_ensemble(recent, keys=("area", "ts"))
@@ -128,7 +135,7 @@ def meter_area_summary(spark: SparkSession, data_dir: str, zone: str = reports.D
 def _meter_model_dir(spark: SparkSession, data_dir: str) -> str:
     path = keyed_dir(spark, "meter_next_hour_model", input_fingerprint(spark, meter_readings_path(data_dir)))
     if not path_exists(spark, f"{path}/report/_SUCCESS"):
-        trained, report = fc.train_gbt(_hourly_series(spark, data_dir), oldest_first=hour_order())
+        trained, report = fc.train_gbt(_materialized_hourly_series(spark, data_dir), oldest_first=hour_order())
         trained.save(path)
         report.write.mode("overwrite").parquet(f"{path}/report")
     return path
@@ -137,5 +144,5 @@ def _meter_model_dir(spark: SparkSession, data_dir: str) -> str:
 def meter_next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-hour forecast per area from a model trained on meter-built series."""
     trained = fc.TrainedModel.load(spark, _meter_model_dir(spark, data_dir))
-    return fc.next_hour_forecast(_hourly_series(spark, data_dir), trained,
+    return fc.next_hour_forecast(_materialized_hourly_series(spark, data_dir), trained,
                                  oldest_first=hour_order(), newest_first=hour_order(True))
