@@ -37,3 +37,10 @@ def test_meter_comment_column_is_never_read(spark, sf0001):
     for line in plan.split("\n"):
         if "ReadSchema" in line:
             assert "comment" not in line and "predicted" not in line
+
+
+def test_time_filter_reaches_parquet_scan(spark, sf0001):
+    plan = _plan(area_load.filter_after_cutoff(spark, sf0001))
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    # The plan text abbreviates long filter lists; the comparison follows the not-null test.
+    assert "IsNotNull(interval_start_time), Greater" in pushed

@@ -105,3 +105,15 @@ def test_other_areas_do_not_change_predictions(spark, trained):
     alone = {r.load_id: r.prediction for r in
              fc.score_saved_model(feat.feature_table(data.where(F.col("area") == "B")), model).collect()}
     assert all(both[k] == pytest.approx(v) for k, v in alone.items())
+
+
+@pytest.mark.parametrize("source", ["area_load", "meters"])
+def test_trained_model_beats_persistence_on_tables(spark, sf0001, source):
+    from wattline.plans import area_load, meters
+    if source == "area_load":
+        series, order = area_load.readings(spark, sf0001), None
+    else:
+        series, order = meters.hourly_area_load(spark, sf0001).select("area", "ts", "mw"), meters.hour_order()
+    _, report = fc.train_gbt(series, oldest_first=order)
+    row = report.first()
+    assert row.n_test > 0 and row.rmse_model <= row.rmse_persistence
