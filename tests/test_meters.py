@@ -84,3 +84,24 @@ def test_incremental_hourly_equals_one_pass(spark):
         days = upsert_readings(spark, f"{root}/cur", batch)
         refresh_hourly(spark, f"{root}/cur", f"{root}/hourly", f"{root}/bounds", days)
     assert _rows_of(hourly_table(spark, f"{root}/hourly")) == expected
+
+
+def test_spike_report_matches_brute_force(spark):
+    # Made-up loads: meter 1 has one reading 100 times its usual load.
+    rows = [(1, R0 + dt.timedelta(hours=h), 100 + h, "A", 2.0 + 0.01 * h, 0, R0) for h in range(20)]
+    rows.append((1, R0 + dt.timedelta(hours=20), 200, "A", 210.0, 0, R0))
+    rows += [(2, R0 + dt.timedelta(hours=h), 300 + h, "A", 0.0, 0, R0) for h in range(5)]
+    rows.append((3, R0, 400, "B", None, 0, R0))
+    cur = spark.createDataFrame(rows, "meter_id long, ts timestamp, reading_id long, area string, mw double, "
+                                      "revision int, received_at timestamp")
+    got = [(r.meter_id, r.mw) for r in meter_load.spike_report(cur).collect()]
+    import statistics
+    expected = []
+    for m in {1, 2, 3}:
+        vals = [r[4] for r in rows if r[0] == m and r[4] is not None]
+        if not vals:
+            continue
+        typical = sorted(abs(v) for v in vals)[(len(vals) + 1) // 2 - 1]
+        expected += [(m, v) for v in vals if typical > 0 and abs(v) / typical > 50]
+    assert sorted(got) == sorted(expected) == [(1, 210.0)]
+    assert statistics

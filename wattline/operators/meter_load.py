@@ -89,3 +89,24 @@ def fill_hour_gaps(hourly: DataFrame, empty: dict[str, object]) -> DataFrame:
 def hourly_area_load(current: DataFrame) -> DataFrame:
     """``area, ts, mw, n_meters``: one row per area and hour on a gap-free grid."""
     return fill_hour_gaps(hourly_sums(current), {"mw": None, "n_meters": 0})
+
+
+SPIKE_FACTOR = 50.0
+
+
+def spike_report(current: DataFrame, factor: float = SPIKE_FACTOR, accuracy: int = 1000) -> DataFrame:
+    """Current readings whose load is more than ``factor`` times the meter's typical load.
+
+    ``meter_id, ts, area, mw, typical_mw, ratio``.  The typical load is the
+    approximate median of the meter's absolute loads: a bounded sketch per
+    meter that is combined map-side, so a meter with a large share of the
+    readings needs no more memory than any other.  Meters whose typical load
+    is 0 flag nothing.
+    """
+    loads = current.where(F.col("mw").isNotNull())
+    typical = loads.groupBy("meter_id").agg(
+        F.percentile_approx(F.abs("mw"), 0.5, accuracy).alias("typical_mw"))
+    joined = loads.join(typical, "meter_id")
+    ratio = F.abs("mw") / F.col("typical_mw")
+    return joined.where((F.col("typical_mw") > 0) & (ratio > factor)).select(
+        "meter_id", "ts", "area", "mw", "typical_mw", ratio.alias("ratio"))

@@ -72,6 +72,11 @@ def hourly_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_load.hourly_area_load(current_readings(spark, data_dir))
 
 
+def meter_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current readings more than 50 times their meter's typical load (feed spikes)."""
+    return meter_load.spike_report(current_readings(spark, data_dir))
+
+
 def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
     """Apply the readings in ``n_batches`` delivery-time batches to stored tables.
 
