@@ -14,8 +14,7 @@ JOBS = {n: getattr(m, n) for m in (area_load, meters, events) for n in SQL if ha
 
 
 def test_every_statement_has_a_query():
-    streaming = {n for n in SQL if n.startswith("streaming_")}
-    assert set(SQL) - streaming == set(JOBS)
+    assert set(SQL) == set(JOBS)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
