@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 
 import pytest
 from pyspark.ml.feature import StandardScaler
@@ -98,6 +99,18 @@ def test_next_hour_forecast_stamps_next_hour(spark, trained):
     assert out["A"]["ts"] == dt.datetime(2024, 1, 1) + dt.timedelta(hours=24 * 40)
 
 
+def test_area_accuracy_pools_to_training_report(spark, trained):
+    data, path, rep = trained
+    rows = fc.area_forecast_accuracy(data, fc.TrainedModel.load(spark, path)).collect()
+    assert {r.area for r in rows} == {"A", "B"}
+    n = sum(r.n_test for r in rows)
+    assert n == rep.n_test
+    pooled_model = math.sqrt(sum(r.n_test * r.rmse_model ** 2 for r in rows) / n)
+    pooled_persistence = math.sqrt(sum(r.n_test * r.rmse_persistence ** 2 for r in rows) / n)
+    assert pooled_model == pytest.approx(rep.rmse_model, rel=1e-9)
+    assert pooled_persistence == pytest.approx(rep.rmse_persistence, rel=1e-9)
+
+
 def test_other_areas_do_not_change_predictions(spark, trained):
     data, path, _ = trained
     model = fc.TrainedModel.load(spark, path).model

@@ -243,6 +243,30 @@ def newest_feature_rows(readings: DataFrame, medians: DataFrame,
     return fill_with_medians(fill_from_current(rows.join(medians, "area")))
 
 
+def area_forecast_accuracy(readings: DataFrame, trained: TrainedModel,
+                           oldest_first: Sequence[Column] | None = None,
+                           holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """``area, n_test, rmse_model, rmse_persistence`` on the holdout, per area.
+
+    The holdout rows and their features are those :func:`train_gbt` scores
+    for its pooled report (same split, saved medians and moments), so the
+    per-area counts add up to its ``n_test`` and the squared errors pool to
+    its two figures.  Features use the full history; only the scored rows are
+    restricted to the holdout, after the per-area windows.
+    """
+    split = F.lit(split_time(readings, holdout_days))
+    raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
+    held = raw.where(F.col("ts") > split)
+    filled = fill_with_medians(fill_from_current(held.join(trained.medians, "area")))
+    usable = filled.where(complete_flag() & F.col("label").isNotNull() & F.col("mw").isNotNull())
+    scored = score_saved_model(usable, trained.model, keys=("area", "mw", "label"), moments=trained.moments)
+    return scored.groupBy("area").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("rmse_model"),
+        F.sqrt(F.avg((F.col("mw") - F.col("label")) ** 2)).alias("rmse_persistence"),
+    )
+
+
 def next_hour_forecast(readings: DataFrame, trained: TrainedModel,
                        oldest_first: Sequence[Column] | None = None,
                        newest_first: Sequence[Column] | None = None) -> DataFrame:

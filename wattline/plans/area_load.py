@@ -385,6 +385,12 @@ def score_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.score_with_tree_walk(spark, load_feature_table(spark, data_dir), path)
 
 
+def area_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, holdout error of the saved next-hour model beside persistence."""
+    trained = fc.TrainedModel.load(spark, trained_model_dir(spark, data_dir))
+    return fc.area_forecast_accuracy(readings(spark, data_dir), trained)
+
+
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the hour after each area's newest reading with the saved model."""
     trained = fc.TrainedModel.load(spark, trained_model_dir(spark, data_dir))
