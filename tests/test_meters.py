@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import meter_load
 from wattline.operators.incremental import current_table, hourly_table, refresh_hourly, upsert_readings
-from wattline.sources.meter_readings import METER_READINGS_SCHEMA, split_readings
+from wattline.sources.meter_readings import METER_READINGS_SCHEMA, parse_readings, split_readings
 
 UTC = dt.timezone.utc
 R0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
@@ -105,3 +105,35 @@ def test_spike_report_matches_brute_force(spark):
         expected += [(m, v) for v in vals if typical > 0 and abs(v) / typical > 50]
     assert sorted(got) == sorted(expected) == [(1, 210.0)]
     assert statistics
+
+
+def test_late_delivery_report_matches_brute_force(spark):
+    # A late reading that a higher revision overrides, and a second made-up batch file.
+    rows = ROWS + [(9, 10, "A-TAC", "2024-01-01T00:00:00-00:00", 5.5, 0, 40)]
+    raw = _raw(spark, rows).withColumn(
+        "source_file", F.when(F.col("reading_id").isin(2, 7), "feed/late.csv").otherwise("feed/b1.csv"))
+    typed = parse_readings(raw, carry=("source_file",)).where("_valid")
+    got = {(r.source_file, r.area): tuple(r)[2:] for r in meter_load.late_delivery_report(typed).collect()}
+
+    rs = typed.collect()
+    late = {r.reading_id: (r.received_at - r.ts).total_seconds() / 3600 - 1 for r in rs}
+    best = {}
+    for r in rs:
+        k = (r.meter_id, r.ts)
+        if k not in best or (r.revision, r.received_at, r.reading_id) > (best[k].revision, best[k].received_at, best[k].reading_id):
+            best[k] = r
+    want = {}
+    for r in rs:
+        key = (r.source_file, r.area)
+        n, n_late, mx = want.get(key, (0, 0, None))[:3]
+        h = late[r.reading_id]
+        if h > 24:
+            n_late += 1
+            mx = h if mx is None else max(mx, h)
+        want[key] = (n + 1, n_late, mx)
+    for key in want:
+        cur = [b for b in best.values() if (b.source_file, b.area) == key and late[b.reading_id] > 24]
+        want[key] = want[key] + (len(cur), len({b.ts for b in cur}))
+    assert got == want
+    assert got[("feed/late.csv", "A-TAC")] == (1, 1, 29.0, 1, 1)
+    assert got[("feed/b1.csv", "A-TAC")][1:4] == (1, 39.0, 0)

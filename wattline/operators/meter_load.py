@@ -110,3 +110,47 @@ def spike_report(current: DataFrame, factor: float = SPIKE_FACTOR, accuracy: int
     ratio = F.abs("mw") / F.col("typical_mw")
     return joined.where((F.col("typical_mw") > 0) & (ratio > factor)).select(
         "meter_id", "ts", "area", "mw", "typical_mw", ratio.alias("ratio"))
+
+
+LATE_AFTER_HOURS = 24
+
+
+def late_delivery_report(readings: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per ``source_file, area``: readings delivered late and the hourly rows they set.
+
+    ``readings`` are typed valid readings with ``source_file``.  A reading
+    is late when it arrives more than ``late_after_hours`` after its hour
+    ends.  A late reading that is the current reading of its meter and hour
+    set that area-hour's load after the hour was first published, so an
+    hourly table built before the delivery held another value there.
+
+    Columns: ``source_file, area, n_readings, n_late, max_late_hours,
+    n_current_late, n_hours_changed``.  Counts are of delivered rows, so a
+    row a file carried twice counts twice there.  Both inputs of the final
+    join are aggregates combined map-side (file and area, current reading
+    per meter and hour); only their small results are joined.
+    """
+    hours_after_end = (F.unix_seconds("received_at") - F.unix_seconds("ts") - F.lit(3600)) / F.lit(3600.0)
+    limit = F.lit(float(late_after_hours))
+    rows = readings.select("meter_id", "ts", "reading_id", "area", "revision", "received_at", "source_file",
+                           hours_after_end.alias("_late_hours"))
+    delivered = rows.groupBy("source_file", "area").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count(F.when(F.col("_late_hours") > limit, 1)).alias("n_late"),
+        F.max(F.when(F.col("_late_hours") > limit, F.col("_late_hours"))).alias("max_late_hours"),
+    )
+    payload = F.struct("area", "source_file", "_late_hours")
+    rank = F.struct("revision", "received_at", "reading_id")
+    current = rows.groupBy("meter_id", "ts").agg(F.max_by(payload, rank).alias("r")).select("ts", "r.*")
+    changed = (current.where(F.col("_late_hours") > limit)
+               .groupBy("source_file", "area", "ts").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("source_file", "area").agg(
+                   F.sum("_n").alias("n_current_late"), F.count(F.lit(1)).alias("n_hours_changed")))
+    d, c = delivered.alias("d"), changed.alias("c")
+    joined = d.join(c, (F.col("d.source_file") == F.col("c.source_file")) & F.col("d.area").eqNullSafe(F.col("c.area")),
+                    "left")
+    return joined.select(
+        "d.source_file", "d.area", "d.n_readings", "d.n_late", "d.max_late_hours",
+        F.coalesce(F.col("c.n_current_late"), F.lit(0)).alias("n_current_late"),
+        F.coalesce(F.col("c.n_hours_changed"), F.lit(0)).alias("n_hours_changed"),
+    )

@@ -77,6 +77,12 @@ def meter_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_load.spike_report(current_readings(spark, data_dir))
 
 
+def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file and area: late readings and the hourly rows whose current value they set."""
+    parsed = mr.parse_readings(raw_readings(spark, data_dir), carry=("source_file",))
+    return meter_load.late_delivery_report(parsed.where("_valid"))
+
+
 def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
     """Apply the readings in ``n_batches`` delivery-time batches to stored tables.
 

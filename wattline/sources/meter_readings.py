@@ -56,9 +56,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_readings(raw: DataFrame) -> DataFrame:
+def parse_readings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Typed columns plus ``_valid``; the long free-text comment is never read.
 
+    ``carry`` names raw columns passed through unchanged (``source_file`` for
+    delivery audits).
+
     ``ts`` is the UTC instant of the interval text, ``area`` the canonical
     name (null stays null), ``mw`` with NaN as null.
     """
@@ -72,6 +75,7 @@ def parse_readings(raw: DataFrame) -> DataFrame:
         "quality_flag",
         "revision",
         "received_at",
+        *carry,
     ).withColumn("_valid", F.col("ts").isNotNull())
 
 
