@@ -130,7 +130,7 @@ def late_delivery_report(readings: DataFrame, late_after_hours: int = LATE_AFTER
     join are aggregates combined map-side (file and area, current reading
     per meter and hour); only their small results are joined.
     """
-    hours_after_end = (F.unix_seconds("received_at") - F.unix_seconds("ts") - F.lit(3600)) / F.lit(3600.0)
+    hours_after_end = (F.unix_micros("received_at") - F.unix_micros("ts") - F.lit(3_600_000_000)) / F.lit(3.6e9)
     limit = F.lit(float(late_after_hours))
     rows = readings.select("meter_id", "ts", "reading_id", "area", "revision", "received_at", "source_file",
                            hours_after_end.alias("_late_hours"))
