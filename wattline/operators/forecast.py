@@ -172,8 +172,10 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
     raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
     raw = raw.withColumn("_train", F.col("ts") <= split)
     train_raw = raw.where("_train")
+    # The per-area statistics are written once (reliable checkpoints), so the
+    # model rows and the saved copies read them instead of recomputing them.
     medians = feature_medians(train_raw).where(
-        F.col(f"median_{MEDIAN_FILLED[0]}").isNotNull())
+        F.col(f"median_{MEDIAN_FILLED[0]}").isNotNull()).checkpoint(eager=True)
     filled = fill_with_medians(fill_from_current(raw.join(medians, "area")))
     usable = filled.where(complete_flag() & F.col("label").isNotNull() & F.col("mw").isNotNull())
     train_rows = usable.where("_train")
@@ -181,7 +183,7 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
         with_hourly_change(train_rows).groupBy("area").agg(
             exact_mean("mw").alias("mean_mw"), load_scale().alias("scale_mw")),
         "area",
-    )
+    ).checkpoint(eager=True)
     prepared = prepare_for_model(usable, moments).withColumn(
         "target", _target(F.col("label"), _anchor(), F.col("scale_mw"))
     ).cache()
