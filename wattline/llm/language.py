@@ -8,15 +8,15 @@ profile has its own n-grams least out of place (Cavnar and Trenkle, 1994).
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from wattline.llm.tables import crc_fold, read_table
+from wattline.llm.texts import map_texts
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
@@ -113,25 +113,20 @@ class ProfileMatcher:
 
 
 def identify_language(
-    docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", size: int = PROFILE_SIZE
+    docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", size: int = PROFILE_SIZE, carry: Sequence[str] | None = None
 ) -> DataFrame:
-    """Each row of ``docs`` as a struct column ``row``, with ``lang_pred`` and ``score`` (0 to 1).
+    """Each row of ``docs`` as a struct column ``row`` of its columns ``carry`` (all by default), with ``lang_pred`` and ``score`` (0 to 1).
 
     A text that is null or has no letters, and any text if there are no
     profiles, gets ``und`` with score 0. Repeated rows are judged each.
     """
     matcher = ProfileMatcher(profiles, size)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [matcher.match(x.as_py()) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=["row", "lang_pred", "score"])
+    def predict(texts: pa.Array) -> list[pa.Array]:
+        found = [matcher.match(x.as_py()) for x in texts]
+        return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"))
-    out = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(predict, out)
+    return map_texts(docs, text, carry or docs.columns, predict, "lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", min_score: float = 0.1) -> DataFrame:
@@ -148,5 +143,5 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(crc_fold("doc_id", 3) == 1, F.lit(False))
-    found = identify_language(docs.select("doc_id", "text"), learn_profiles(docs.where(~held_out)))
+    found = identify_language(docs, learn_profiles(docs.where(~held_out)), carry=["doc_id"])
     return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

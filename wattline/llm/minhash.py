@@ -48,7 +48,7 @@ def _byte_codes() -> tuple[np.ndarray, np.ndarray]:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
     base = 0x5851F42D4C957F2D
-    return tuple(np.cumprod(np.concatenate(([1], np.full(n, b, _U))).astype(_U)) for b in (base, pow(base, -1, 1 << 64)))
+    return tuple(np.cumprod(np.append(np.ones(1, _U), np.full(n, b, _U)), dtype=_U) for b in (base, pow(base, -1, 1 << 64)))
 
 
 def word_hashes(text: bytes) -> np.ndarray:

@@ -9,6 +9,8 @@ languages, learned from the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,10 +142,10 @@ def _shares(counts: Column) -> Column:
 
 
 def judge_rows(
-    docs: DataFrame, text: str = "text", lang: str = "lang", *, min_words: int = 20,
+    docs: DataFrame, text: str = "text", lang: str = "lang", carry: Sequence[str] | None = None, *, min_words: int = 20,
     max_repeat_pct: int = 30, max_class_distance: float = 0.3, max_common_distance: float = 0.45, min_common_words: int = 50,
 ) -> DataFrame:
-    """Each row of ``docs`` as a struct column ``row``, with the counts, ``class_distance``,
+    """Each row of ``docs`` as a struct column ``row`` of its columns ``carry`` (all by default), with the counts, ``class_distance``,
     ``common_distance``, ``base_failed`` and ``kept``.
 
     A distance is the smallest over the languages, so a missing or wrong ``lang``
@@ -152,7 +154,7 @@ def judge_rows(
     texts fail the base rules. Repeated rows are judged each; an empty table
     gives an empty result.
     """
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = stored(text_counts(rows).drop("text"), "text_counts")
     references = language_references(counts)
     common = F.concat("common_counts", F.array(
@@ -178,6 +180,5 @@ def keep_good(docs: DataFrame, **rules) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    judged = judge_rows(docs)
+    judged = judge_rows(read_table(spark, data_dir, "documents"), carry=["doc_id"])
     return judged.select("row.doc_id", *judged.columns[1:])
