@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -54,7 +55,7 @@ class Words:
 
     def __init__(self, tokenizer: str):
         model = encoder(tokenizer, VOCABULARY)
-        self.ids = Memo(lambda word: np.array(model.encode_piece(" " + word.decode("utf-8", "replace")), np.uint16).tobytes())
+        self.ids = Memo(lambda word: array("H", model.encode_piece(" " + word.decode("utf-8", "replace"))).tobytes())
         self.hashes = Memo(lambda word: xxhash.xxh64_digest(word))
 
     def read(self, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:

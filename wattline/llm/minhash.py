@@ -11,7 +11,7 @@ multiset overlap decides.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 20 bands of 4 registers miss a pair of similarity 0.8 once in 38,000 cases.
 BANDS, ROWS = 20, 4
+# Of 80 registers, a pair of similarity 0.8 shares fewer than these once in 300 cases, one of 0.87 hardly ever.
+MIN_SHARED = 54
+# Members of a bucket that are compared at once, on either side.
+_BLOCK_ROWS = 2048
 
 _U = np.uint64
 
@@ -124,9 +128,10 @@ def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray])
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each text, half of every register and a hash of each band."""
     salt = mix(np.arange(1, BANDS + 1, dtype=_U))
     for batch in batches:
-        ids, bands = [], []
+        ids, marks, bands = [], [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             bag = shingles(text.as_py())
             if len(bag[0]):
@@ -134,10 +139,10 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 band = salt.copy()
                 for r in range(ROWS):
                     band = mix(band + rows[:, r])
-                ids.append(np.full(BANDS, key, np.int64))
+                ids.append(key)
+                marks.append(rows.astype(np.uint32).tobytes())
                 bands.append(band.view(np.int64))
-        if ids:
-            yield pa.RecordBatch.from_pydict({"node": np.concatenate(ids), "band": np.concatenate(bands)})
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["node", "marks", "bands"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,31 +163,71 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long, same boolean")
 
 
+def _likely_partners(most: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """Pairs of a node on the left with the ``most`` nodes of other groups on the right that share most registers with it."""
+
+    def registers(table: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+    def find(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+        found = [np.empty((0, 2), np.int64)]
+        if len(left) and len(right):
+            theirs, nodes, groups = registers(right).T.copy(), right["node"].to_numpy(), right["g"].to_numpy()
+            for node, group, mine in zip(left["node"].to_pylist(), left["g"].to_pylist(), registers(left)):
+                shared = sum((column == x).astype(np.uint8) for column, x in zip(theirs, mine))
+                shared[groups == group] = 0
+                may = np.flatnonzero(shared >= MIN_SHARED)
+                chosen = nodes[may[np.lexsort((nodes[may], -shared[may].astype(int)))[:most]]]
+                found.append(np.stack((np.maximum(chosen, node), np.minimum(chosen, node)), 1))
+        a, b = np.concatenate(found).T
+        return pa.table({"a": a, "b": b})
+
+    return find
+
+
 def near_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that join all texts (``node`` long, ``text``) reachable over similar pairs.
 
     Every member of a band's bucket is compared with the bucket's smallest member.
-    Those that differ from it are then compared with the rest of the bucket, unless
-    a link already joins them. So a large group of alike texts costs one comparison
-    a text, and none is cut off.
+    A member that differs from it, and that no link has joined to it since, is then
+    compared with the others of the bucket, those first that share most registers
+    with it: until a link joins them or all likely ones have been compared. So a
+    large group of alike texts costs a few comparisons a text, and none is cut off.
     """
-    buckets = stored(texts.mapInArrow(_sign, "node long, band long"), "bands")
-    heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b"), "buckets")
-    first = stored(_verified(members.where("a <> b").select("a", "b").distinct(), texts), "pairs")
-    links = first.where("same").select("a", "b")
-    apart = first.where(~F.col("same")).select("a", "b")
-    if apart.isEmpty():
-        return links
-    groups = components(links)
-    grouped = members.join(groups.withColumnRenamed("node", "a"), "a", "left").withColumn("g", F.coalesce("component", "a"))
-    grouped = stored(grouped.select("band", "a", "b", "g"), "grouped")
-    head = groups.select(F.col("node").alias("b"), F.col("component").alias("head"))
-    odd = grouped.join(apart, ["a", "b"]).join(head, "b", "left").where(F.col("g") != F.coalesce("head", "b"))
-    others = grouped.where("a <> b").select("band", F.col("a").alias("other"), F.col("g").alias("other_g"))
-    left = odd.select("band", "a", "g").join(others, "band").where("g <> other_g")
-    left = left.select(F.greatest("a", "other").alias("a"), F.least("a", "other").alias("b")).distinct()
-    return links.union(_verified(left, texts).where("same").select("a", "b"))
+    signed = stored(texts.mapInArrow(_sign, "node long, marks binary, bands array<long>"), "signatures")
+    buckets = signed.select("node", F.explode("bands").alias("band"))
+    heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+    members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b", "n"), "buckets")
+    texts = stored(texts.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi"), "texts_in_buckets")
+    tested = stored(_verified(members.where("a <> b").select("a", "b").distinct(), texts), "pairs")
+    most = 4
+    while True:
+        groups = components(tested.where("same").select("a", "b"))
+        group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+        grouped = members.join(group_of("a", "g"), "a", "left").join(group_of("b", "head"), "b", "left")
+        grouped = grouped.select("band", F.col("a").alias("node"), F.coalesce("g", "a").alias("g"), F.coalesce("head", "b").alias("head"), "n")
+        grouped = stored(grouped, "grouped_members")
+        odd = grouped.where("g <> head")
+        if odd.isEmpty():
+            return tested.where("same").select("a", "b")
+        # Buckets with such members, and in how many parts their two sides are compared.
+        parts = odd.groupBy("band").agg((F.count("*") / _BLOCK_ROWS + 1).cast("int").alias("q"), (F.max("n") / _BLOCK_ROWS + 1).cast("int").alias("m"))
+        sides = []
+        for rows, own, other in ((odd, "q", "m"), (grouped, "m", "q")):
+            spread = rows.join(parts, "band").join(signed.select("node", "marks"), "node")
+            spread = spread.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # Both sides come from the same rows; new names keep their columns apart.
+            spread = spread.select("band", "own", "other", "node", "g", "marks").toDF("band", own, other, "node", "g", "marks")
+            sides.append(spread.groupBy("band", "q", "m"))
+        pairs = sides[0].cogroup(sides[1]).applyInArrow(_likely_partners(most), "a long, b long").distinct()
+        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "likely_pairs")
+        if not pairs.isEmpty():
+            tested = stored(tested.union(_verified(pairs, texts)), "pairs")
+            most *= 16
+        elif most < _BLOCK_ROWS:
+            most = _BLOCK_ROWS
+        else:
+            return tested.where("same").select("a", "b")
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
