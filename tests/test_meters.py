@@ -2,10 +2,12 @@ import datetime as dt
 import itertools
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from wattline.operators import meter_load
 from wattline.operators.incremental import current_table, hourly_table, refresh_hourly, upsert_readings
+from wattline.plans import meters
 from wattline.sources.meter_readings import METER_READINGS_SCHEMA, parse_readings, split_readings
 
 UTC = dt.timezone.utc
@@ -82,7 +84,7 @@ def test_incremental_hourly_equals_one_pass(spark):
         batch = typed.where((F.hour("received_at") >= lo) & (F.hour("received_at") < hi)
                             | (F.col("received_at") >= R0 + dt.timedelta(hours=24)) & F.lit(hi == 100))
         days = upsert_readings(spark, f"{root}/cur", batch)
-        refresh_hourly(spark, f"{root}/cur", f"{root}/hourly", f"{root}/bounds", days)
+        refresh_hourly(spark, f"{root}/cur", f"{root}/hourly", days)
     assert _rows_of(hourly_table(spark, f"{root}/hourly")) == expected
 
 
@@ -95,7 +97,6 @@ def test_spike_report_matches_brute_force(spark):
     cur = spark.createDataFrame(rows, "meter_id long, ts timestamp, reading_id long, area string, mw double, "
                                       "revision int, received_at timestamp")
     got = [(r.meter_id, r.mw) for r in meter_load.spike_report(cur).collect()]
-    import statistics
     expected = []
     for m in {1, 2, 3}:
         vals = [r[4] for r in rows if r[0] == m and r[4] is not None]
@@ -104,7 +105,6 @@ def test_spike_report_matches_brute_force(spark):
         typical = sorted(abs(v) for v in vals)[(len(vals) + 1) // 2 - 1]
         expected += [(m, v) for v in vals if typical > 0 and abs(v) / typical > 50]
     assert sorted(got) == sorted(expected) == [(1, 210.0)]
-    assert statistics
 
 
 def test_late_delivery_report_matches_brute_force(spark):
@@ -122,6 +122,17 @@ def test_late_delivery_report_matches_brute_force(spark):
         k = (r.meter_id, r.ts)
         if k not in best or (r.revision, r.received_at, r.reading_id) > (best[k].revision, best[k].received_at, best[k].reading_id):
             best[k] = r
+    ontime = {}
+    for r in rs:
+        k = (r.meter_id, r.ts)
+        rank = lambda x: (x.revision, x.received_at, x.reading_id)
+        if late[r.reading_id] <= 24 and (k not in ontime or rank(r) > rank(ontime[k])):
+            ontime[k] = r
+
+    def load(chosen, area, ts):
+        loads = [x.mw for x in chosen.values() if x.area == area and x.ts == ts and x.mw is not None]
+        return sum(loads) if area and loads else None
+
     want = {}
     for r in rs:
         key = (r.source_file, r.area)
@@ -133,7 +144,63 @@ def test_late_delivery_report_matches_brute_force(spark):
         want[key] = (n + 1, n_late, mx)
     for key in want:
         cur = [b for b in best.values() if (b.source_file, b.area) == key and late[b.reading_id] > 24]
-        want[key] = want[key] + (len(cur), len({b.ts for b in cur}))
+        want[key] = want[key] + (len(cur), len({b.ts for b in cur if load(best, b.area, b.ts) != load(ontime, b.area, b.ts)}))
     assert got == want
     assert got[("feed/late.csv", "A-TAC")] == (1, 1, 29.0, 1, 1)
     assert got[("feed/b1.csv", "A-TAC")][1:4] == (1, 39.0, 0)
+
+
+def test_only_late_readings_that_change_a_load_count(spark):
+    # All three arrive late: without load, without area, and with a load.
+    rows = [(1, 1, "A-TAC", "2024-01-01T00:00:00-00:00", None, 0, 40), (2, 2, None, "2024-01-01T01:00:00-00:00", 5.0, 0, 40),
+            (3, 3, "A-TAC", "2024-01-01T02:00:00-00:00", 5.0, 0, 40)]
+    typed = parse_readings(_raw(spark, rows), carry=("source_file",)).where("_valid")
+    got = {r.area: (r.n_current_late, r.n_hours_changed) for r in meter_load.late_delivery_report(typed).collect()}
+    assert got == {"A-TAC": (2, 1), None: (1, 0)}
+
+
+def _meter_folder(spark, rows):
+    folder = tempfile.mkdtemp(prefix="wattline-meters-", dir="/tmp")
+    _raw(spark, rows).write.parquet(f"{folder}/meter_readings.parquet")
+    return folder
+
+
+def test_revision_that_empties_an_edge_hour_shrinks_the_stored_series(spark):
+    # The only load of the last day becomes null by a later correction.
+    rows = ROWS + [(20, 30, "A-TAC", "2024-01-03T00:00:00-00:00", 3.0, 0, 50), (21, 30, "A-TAC", "2024-01-03T00:00:00-00:00", None, 1, 90)]
+    folder = _meter_folder(spark, rows)
+    got = _rows_of(meters.incremental_hourly_area_load(spark, folder, n_batches=5))
+    assert got == _rows_of(meters.hourly_area_load(spark, folder))
+    assert max(r[1] for r in got) == dt.datetime(2024, 1, 1, 3)
+
+
+def test_stopped_run_resumes_and_repeated_batches_change_nothing(spark, monkeypatch):
+    folder, root = _meter_folder(spark, ROWS), tempfile.mkdtemp(prefix="wattline-resume-", dir="/tmp")
+    refresh, calls = meters.refresh_hourly, []
+
+    def stop_in_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        refresh(*args)
+
+    monkeypatch.setattr(meters, "refresh_hourly", stop_in_second)
+    with pytest.raises(RuntimeError):
+        meters.incremental_hourly_area_load(spark, folder, folder=root)
+    # The second batch is applied again, after its readings were stored already.
+    got = _rows_of(meters.incremental_hourly_area_load(spark, folder, folder=root))
+    assert got == _rows_of(meters.hourly_area_load(spark, folder))
+    assert len(calls) == 5
+
+
+def test_empty_deliveries_give_empty_tables(spark):
+    folder = _meter_folder(spark, [])
+    for job in (meters.ingest_meter_readings, meters.upsert_meter_readings, meters.hourly_area_load,
+                meters.incremental_hourly_area_load, meters.late_delivery_report, meters.meter_load_feature_table):
+        out = job(spark, folder)
+        assert out.columns and out.count() == 0
+
+
+def test_half_hour_readings_do_not_break_the_grid(spark):
+    hours = spark.createDataFrame([("A", R0, 1.0), ("A", R0 + dt.timedelta(minutes=90), 2.0)], "area string, ts timestamp, mw double")
+    assert [r.mw for r in meter_load.fill_hour_gaps(hours, {"mw": None}).orderBy("ts").collect()] == [1.0, 2.0]

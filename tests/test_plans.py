@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python in the hot path, one shuffle for features."""
 
+from pyspark.sql import functions as F
+
 from wattline.plans import area_load, meters
 
 
@@ -44,3 +46,17 @@ def test_time_filter_reaches_parquet_scan(spark, sf0001):
     pushed = plan.split("PushedFilters: [")[1].split("]")[0]
     # The plan text abbreviates long filter lists; the comparison follows the not-null test.
     assert "IsNotNull(interval_start_time), Greater" in pushed
+
+
+def test_current_readings_are_sorted_once(spark, sf0001):
+    plan = _plan(meters.current_readings(spark, sf0001))
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
+def test_trailing_demand_filters_the_history_without_shuffling_it(spark, sf0001):
+    assert "Exchange hashpartitioning" not in _plan(area_load.trailing_24h_demand(spark, sf0001))
+
+
+def test_delivery_time_filter_reaches_parquet_scan(spark, sf0001):
+    batch = meters.typed_readings(spark, sf0001).where(F.col("received_at") > F.timestamp_seconds(F.lit(1_704_100_000)))
+    assert "GreaterThan(received_at" in _plan(batch)

@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import time
 
 import pytest
 from pyspark.ml.feature import StandardScaler
@@ -7,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.helpers import T0, hours, ramp, readings_df
+from tests.tree_walk import score_with_tree_walk
 from wattline.operators import features as feat
 from wattline.operators import forecast as fc
 from wattline.operators import reports, scaling
@@ -57,7 +59,6 @@ def test_area_summary_on_ramp(spark):
 
 
 def _two_area_readings(spark, n=24 * 40):
-    import math
     rows = []
     for a, (base, amp) in {"A": (1000.0, 300.0), "B": (50.0, 10.0)}.items():
         for i in range(n):
@@ -86,7 +87,7 @@ def test_saved_model_round_trip_and_tree_walk(spark, trained):
     loaded = fc.TrainedModel.load(spark, path)
     feats = feat.feature_table(data)
     a = {r.load_id: r.prediction for r in fc.score_saved_model(feats, loaded.model).collect()}
-    b = {r.load_id: r.prediction for r in fc.score_with_tree_walk(spark, feats, path).collect()}
+    b = {r.load_id: r.prediction for r in score_with_tree_walk(spark, feats, path).collect()}
     assert a.keys() == b.keys() and len(a) == feats.count()
     for k in a:
         assert a[k] == pytest.approx(b[k], rel=1e-12, abs=1e-9)
@@ -121,12 +122,30 @@ def test_other_areas_do_not_change_predictions(spark, trained):
 
 
 @pytest.mark.parametrize("source", ["area_load", "meters"])
-def test_trained_model_beats_persistence_on_tables(spark, sf0001, source):
+def test_trained_model_beats_persistence_on_tables(spark, sf001, source):
     from wattline.plans import area_load, meters
     if source == "area_load":
-        series, order = area_load.readings(spark, sf0001), None
+        series, order = area_load.readings(spark, sf001), None
     else:
-        series, order = meters.hourly_area_load(spark, sf0001).select("area", "ts", "mw"), meters.hour_order()
+        series, order = meters.hourly_area_load(spark, sf001).select("area", "ts", "mw"), meters.hour_order()
     _, report = fc.train_gbt(series, oldest_first=order)
     row = report.first()
     assert row.n_test > 0 and row.rmse_model <= row.rmse_persistence
+
+
+def test_training_uses_every_labelled_row_in_any_time_zone(spark, monkeypatch):
+    # 30 days of one area; a gap after hour 500, and one hour without load.
+    rows = [(i, "A", T0 + hours(i), None if i == 400 else 100.0 + i % 24) for i in range(720) if i != 501]
+    latest = 719
+    labelled = [i for i, _, _, _ in rows if i not in (399, 500, 719)]
+    want = (sum(i <= latest - 336 for i in labelled), sum(i > latest - 336 for i in labelled))
+    for zone in ("UTC", "Europe/Berlin"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        try:
+            _, report = fc.train_gbt(readings_df(spark, rows), max_iter=2, max_depth=2)
+            got = report.first()
+        finally:
+            monkeypatch.undo()
+            time.tzset()
+        assert (got.n_train, got.n_test) == want

@@ -1,4 +1,3 @@
-import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -57,4 +56,3 @@ def test_trailing_stream_equals_batch(spark, sf0001):
     out = trailing_demand_stream(spark, f"{root}/landing", f"{root}/state", max_files_per_trigger=2)
     expected = series.trailing_demand(canonical_readings(load))
     assert _rows(out) == _rows(expected)
-    assert dt

@@ -5,20 +5,21 @@ Two scorers share one shape, ``load_id, area, ts, prediction``:
 * :func:`score_fixed_ensemble` - a fixed two-tree ensemble over per-area
   z-scores; exact, so downstream reports can be checked value for value.
 * a gradient-boosted-tree regressor trained by :func:`train_gbt` and applied
-  with :func:`score_saved_model` (MLlib) or :func:`score_with_tree_walk`
-  (the saved trees compiled into one Catalyst expression).
+  with :func:`score_saved_model`.
 
 The trained model forecasts the next hour.  Its target is the next hour's
 load minus the row's own load (the 4-row mean when that is missing), in
 units of the area's typical hourly change (the lower median of absolute
 hour-to-hour changes, which feed spikes do not inflate): the trees learn the correction to
 "next hour equals this hour", and one model serves areas whose levels
-differ by orders of magnitude.
+differ by orders of magnitude.  The correction is learned on an inverse
+hyperbolic sine scale, which is linear for ordinary changes and logarithmic for
+the rare jumps of a feed spike, so every row can train without a few jumps
+deciding the trees.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -51,6 +52,8 @@ from wattline.sources.load_table import reading_order
 Z_FEATURES = tuple(f"z_{c}" for c in FEATURES)
 HOLDOUT_DAYS = 14
 SEED = 42
+# Part of a saved model's key: raise it when training changes, so that older models are not reused.
+TRAINING_VERSION = 2
 
 
 # ---------------------------------------------------------------- fixed ensemble
@@ -132,12 +135,16 @@ def _anchor() -> Column:
     return F.coalesce(F.col("mw"), F.col("avg_4"))
 
 
+def _unit(std: Column) -> Column:
+    return F.when(std != 0, std).otherwise(F.lit(1.0))
+
+
 def _target(label: Column, anchor: Column, std: Column) -> Column:
-    return F.when(std.isNotNull() & (std != 0), (label - anchor) / std).otherwise(label - anchor)
+    return F.asinh((label - anchor) / _unit(std))
 
 
 def _from_target(pred: Column, anchor: Column, std: Column) -> Column:
-    return F.when(std.isNotNull() & (std != 0), anchor + pred * std).otherwise(anchor + pred)
+    return anchor + F.sinh(pred) * _unit(std)
 
 
 def prepare_for_model(features: DataFrame, moments: DataFrame) -> DataFrame:
@@ -146,29 +153,29 @@ def prepare_for_model(features: DataFrame, moments: DataFrame) -> DataFrame:
     return z.withColumn("features", to_vector(F.array(*[F.col(c) for c in Z_FEATURES])))
 
 
-def split_time(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> dt.datetime:
-    """Start of the holdout: the data's latest time minus ``holdout_days`` days (one scalar)."""
-    latest = readings.agg(F.max("ts")).first()[0]
-    return latest - dt.timedelta(days=holdout_days)
+def split_time(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Column:
+    """Start of the holdout: the data's latest time minus ``holdout_days`` times 24 hours.
+
+    The one value that reaches the driver is a number, so no time zone of the driver can shift it.
+    """
+    latest = readings.agg(F.unix_micros(F.max("ts"))).first()[0]
+    return F.timestamp_micros(F.lit((latest or 0) - holdout_days * 86_400_000_000))
 
 
 def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
               holdout_days: int = HOLDOUT_DAYS, max_iter: int = 30, max_depth: int = 5,
               step_size: float = 0.2, seed: int = SEED,
-              loss: str = "squared",
-              max_change: float = 50.0) -> tuple[TrainedModel, DataFrame]:
+              loss: str = "squared", min_rows: int = 100) -> tuple[TrainedModel, DataFrame]:
     """Train a next-hour GBT over every area's full history; return it and a report.
 
     Rows later than the latest time minus ``holdout_days`` are held out.
-    Medians and moments come from training rows only.  Training ignores rows
-    whose next-hour change exceeds ``max_change`` typical hourly changes:
-    such jumps are feed spikes the features cannot foresee, and fitting them
-    teaches large corrections for the ordinary hours that follow a spike.
-    ``loss="absolute"`` is the more robust choice when jumps remain common.  The report has one
-    row: ``n_train, n_test, rmse_model, rmse_persistence`` on the holdout,
-    persistence being the row's own load.
+    Medians and moments come from training rows only, and all other rows with
+    every feature and a label train.  A leaf needs ``min_rows`` of them, so the few
+    hours after a spike cannot set a correction for others.  The report has one row: ``n_train, n_test,
+    rmse_model, rmse_persistence`` on the holdout, persistence being the row's
+    own load (rows without one do not count there).
     """
-    split = F.lit(split_time(readings, holdout_days))
+    split = split_time(readings, holdout_days)
     raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
     raw = raw.withColumn("_train", F.col("ts") <= split)
     train_raw = raw.where("_train")
@@ -177,7 +184,7 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
     medians = feature_medians(train_raw).where(
         F.col(f"median_{MEDIAN_FILLED[0]}").isNotNull()).checkpoint(eager=True)
     filled = fill_with_medians(fill_from_current(raw.join(medians, "area")))
-    usable = filled.where(complete_flag() & F.col("label").isNotNull() & F.col("mw").isNotNull())
+    usable = filled.where(complete_flag() & F.col("label").isNotNull())
     train_rows = usable.where("_train")
     moments = feature_moments_wide(train_rows).join(
         with_hourly_change(train_rows).groupBy("area").agg(
@@ -189,8 +196,8 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
     ).cache()
     gbt = GBTRegressor(featuresCol="features", labelCol="target", predictionCol="z_prediction",
                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed,
-                       lossType=loss)
-    model = gbt.fit(prepared.where(F.col("_train") & (F.abs("target") <= max_change)))
+                       lossType=loss, minInstancesPerNode=min_rows)
+    model = gbt.fit(prepared.where("_train"))
     scored = model.transform(prepared).withColumn(
         "prediction", _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw"))
     )
@@ -200,7 +207,8 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
         F.count(F.when(test, 1)).alias("n_test"),
         F.sqrt(F.avg(F.when(test, (F.col("prediction") - F.col("label")) ** 2))).alias("rmse_model"),
         F.sqrt(F.avg(F.when(test, (F.col("mw") - F.col("label")) ** 2))).alias("rmse_persistence"),
-    )
+    ).checkpoint(eager=True)
+    prepared.unpersist()
     trained = TrainedModel(model, medians.drop(*[c for c in medians.columns if c.startswith("_")]), moments)
     return trained, report
 
@@ -256,11 +264,11 @@ def area_forecast_accuracy(readings: DataFrame, trained: TrainedModel,
     its two figures.  Features use the full history; only the scored rows are
     restricted to the holdout, after the per-area windows.
     """
-    split = F.lit(split_time(readings, holdout_days))
+    split = split_time(readings, holdout_days)
     raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
     held = raw.where(F.col("ts") > split)
     filled = fill_with_medians(fill_from_current(held.join(trained.medians, "area")))
-    usable = filled.where(complete_flag() & F.col("label").isNotNull() & F.col("mw").isNotNull())
+    usable = filled.where(complete_flag() & F.col("label").isNotNull())
     scored = score_saved_model(usable, trained.model, keys=("area", "mw", "label"), moments=trained.moments)
     return scored.groupBy("area").agg(
         F.count(F.lit(1)).alias("n_test"),
@@ -278,53 +286,6 @@ def next_hour_forecast(readings: DataFrame, trained: TrainedModel,
     return scored.select("area", (F.col("ts") + F.expr("INTERVAL 1 HOUR")).alias("ts"), "prediction")
 
 
-# ---------------------------------------------------------------- tree walk
-
-def tree_walk_expression(spark: SparkSession, model_path: str, inputs: Sequence[Column]) -> Column:
-    """Compile a saved GBT model into one nested ``CASE`` expression.
-
-    Each tree is walked from its saved node table (left when the feature is
-    at most the threshold), and the trees' leaf values are added with their
-    weights.  The node table is model-sized, not data-sized.
-    """
-    nodes = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1)).alias("threshold"),
-    ).collect()
-    weights = dict(enumerate(GBTRegressionModel.load(model_path).treeWeights))
-    by_tree: dict[int, dict[int, object]] = {}
-    for r in nodes:
-        by_tree.setdefault(r["treeID"], {})[r["id"]] = r
-
-    def walk(tree: dict[int, object], node_id: int) -> Column:
-        n = tree[node_id]
-        if n["leftChild"] < 0:
-            return F.lit(float(n["prediction"]))
-        x = inputs[n["featureIndex"]]
-        return F.when(x <= F.lit(float(n["threshold"])), walk(tree, n["leftChild"])).otherwise(
-            walk(tree, n["rightChild"]))
-
-    total = F.lit(0.0)
-    for tree_id in sorted(by_tree):
-        total = total + F.lit(float(weights[tree_id])) * walk(by_tree[tree_id], 0)
-    return total
-
-
-def score_with_tree_walk(spark: SparkSession, features: DataFrame, model_path: str,
-                         keys: Sequence[str] = ("load_id", "area", "ts")) -> DataFrame:
-    """Score feature rows with the compiled tree walk (per-area statistics from the rows)."""
-    rows = with_hourly_change(standardize_columns(features.where(complete_flag())))
-    g = Window.partitionBy("area")
-    rows = rows.select(
-        "*",
-        (F.sum(F.col("mw").cast("decimal(38,6)")).over(g).cast("double") / F.count("mw").over(g)).alias("mean_mw"),
-        load_scale().over(g).alias("scale_mw"),
-    )
-    pred = tree_walk_expression(spark, f"{model_path}/model", [F.col(c) for c in Z_FEATURES])
-    return rows.select(*keys, _from_target(pred, _anchor(), F.col("scale_mw")).alias("prediction"))
-
-
 def model_trees(model: GBTRegressionModel) -> list[tuple[int, float, int, int]]:
     """``(tree, weight, depth, nodes)`` of each tree of a loaded model."""
     return [(i, float(w), t.depth, t.numNodes)

@@ -26,7 +26,8 @@ def current_readings(readings: DataFrame) -> DataFrame:
     """
     payload = F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c not in ("meter_id", "ts")])
     rank = F.struct("revision", "received_at", "reading_id")
-    best = readings.groupBy("meter_id", "ts").agg(F.max_by(payload, rank).alias("r"))
+    # Few readings share a key, so combining before the shuffle would only cost a second sort.
+    best = readings.repartition("meter_id", "ts").groupBy("meter_id", "ts").agg(F.max_by(payload, rank).alias("r"))
     return best.select("meter_id", "ts", *[f"r.{c}" for c in CURRENT_COLUMNS if c not in ("meter_id", "ts")])
 
 
@@ -49,33 +50,20 @@ def hourly_sums(current: DataFrame) -> DataFrame:
     )
 
 
-def on_hourly_grid(sums: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
-    """Extend per-hour sums to every hour between each area's bounds.
-
-    ``bounds`` (``area, lo, hi``) defaults to the first and last hour of the
-    sums.  Gap hours get null ``mw`` and ``n_meters`` 0.
-    """
-    if bounds is None:
-        bounds = sums.groupBy("area").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    grid = bounds.select("area", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("ts"))
-    return grid.join(sums, ["area", "ts"], "left").select(
-        "area", "ts", "mw", F.coalesce(F.col("n_meters"), F.lit(0)).cast("bigint").alias("n_meters")
-    )
-
-
 def fill_hour_gaps(hourly: DataFrame, empty: dict[str, object]) -> DataFrame:
     """Insert the missing hours between each area's consecutive rows.
 
     Each row carries the hours up to the area's next row (found with
     ``lead`` over the area's hours) and one ``explode`` emits the row and its
-    gap hours, whose other columns take ``empty``.  One pass over the hourly
+    gap hours, whose other columns take ``empty``.  After a reading off the full
+    hour, the hours count from it.  One pass over the hourly
     rows; no grid join and no second evaluation of the input.
     """
     one_hour = F.expr("INTERVAL 1 HOUR")
     with_next = hourly.withColumn("_next", F.lead("ts").over(Window.partitionBy("area").orderBy("ts")))
     nxt = F.col("_next")
     cols = [c for c in hourly.columns if c not in ("area", "ts")]
-    gap_hours = F.when(nxt > F.col("ts") + one_hour,
+    gap_hours = F.when(nxt >= F.col("ts") + F.expr("INTERVAL 2 HOURS"),
                        F.sequence(F.col("ts") + one_hour, nxt - one_hour, one_hour))
     own = F.struct(F.col("ts").alias("ts"), *[F.col(c).alias(c) for c in cols])
     gap = F.transform(
@@ -116,37 +104,47 @@ LATE_AFTER_HOURS = 24
 
 
 def late_delivery_report(readings: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
-    """Per ``source_file, area``: readings delivered late and the hourly rows they set.
+    """Per ``source_file, area``: readings delivered late and the hourly loads they changed.
 
-    ``readings`` are typed valid readings with ``source_file``.  A reading
-    is late when it arrives more than ``late_after_hours`` after its hour
-    ends.  A late reading that is the current reading of its meter and hour
-    set that area-hour's load after the hour was first published, so an
-    hourly table built before the delivery held another value there.
+    ``readings`` are typed valid readings with ``source_file``.  A reading is late
+    when it arrives more than ``late_after_hours`` after its hour ends.  An hour of
+    an area changed if its load with all current readings differs from that without
+    late ones; it counts for the files whose late readings are current there.
 
     Columns: ``source_file, area, n_readings, n_late, max_late_hours,
     n_current_late, n_hours_changed``.  Counts are of delivered rows, so a
-    row a file carried twice counts twice there.  Both inputs of the final
-    join are aggregates combined map-side (file and area, current reading
-    per meter and hour); only their small results are joined.
+    row a file carried twice counts twice there.  All joins are between aggregates.
     """
     hours_after_end = (F.unix_micros("received_at") - F.unix_micros("ts") - F.lit(3_600_000_000)) / F.lit(3.6e9)
-    limit = F.lit(float(late_after_hours))
-    rows = readings.select("meter_id", "ts", "reading_id", "area", "revision", "received_at", "source_file",
+    late = F.col("_late_hours") > F.lit(float(late_after_hours))
+    rows = readings.select("meter_id", "ts", "reading_id", "area", "mw", "revision", "received_at", "source_file",
                            hours_after_end.alias("_late_hours"))
     delivered = rows.groupBy("source_file", "area").agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.count(F.when(F.col("_late_hours") > limit, 1)).alias("n_late"),
-        F.max(F.when(F.col("_late_hours") > limit, F.col("_late_hours"))).alias("max_late_hours"),
+        F.count(F.when(late, 1)).alias("n_late"),
+        F.max(F.when(late, F.col("_late_hours"))).alias("max_late_hours"),
     )
-    payload = F.struct("area", "source_file", "_late_hours")
+    payload = F.struct("area", "mw", "source_file", late.alias("late"))
     rank = F.struct("revision", "received_at", "reading_id")
-    current = rows.groupBy("meter_id", "ts").agg(F.max_by(payload, rank).alias("r")).select("ts", "r.*")
-    changed = (current.where(F.col("_late_hours") > limit)
-               .groupBy("source_file", "area", "ts").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy("source_file", "area").agg(
-                   F.sum("_n").alias("n_current_late"), F.count(F.lit(1)).alias("n_hours_changed")))
-    d, c = delivered.alias("d"), changed.alias("c")
+    current = rows.repartition("meter_id", "ts").groupBy("meter_id", "ts").agg(
+        F.max_by(payload, rank).alias("now"), F.max_by(payload, F.when(~late, rank)).alias("before"))
+    # Only meters whose current reading is late can make a difference.
+    touched = current.where("now.late")
+    none = F.lit(None).cast("double")
+    moved = touched.select("ts", F.explode(F.array(
+        F.struct(F.col("now.area").alias("area"), F.col("now.mw").alias("now"), none.alias("before")),
+        F.struct(F.col("before.area").alias("area"), none.alias("now"), F.col("before.mw").alias("before")),
+    )).alias("m")).select("ts", "m.*").where("area is not null")
+    total = lambda c: F.sum(F.col(c).cast(LOAD_DECIMAL))
+    # A load can also change from none to zero, or back.
+    on_time = current.where("not now.late and now.mw is not null").select("ts", F.col("now.area").alias("area")).distinct()
+    changed = moved.groupBy("area", "ts").agg(total("now").alias("now"), total("before").alias("before"))
+    changed = changed.join(on_time.withColumn("others", F.lit(True)), ["area", "ts"], "left")
+    zero = F.when(F.col("others"), F.lit(0).cast(LOAD_DECIMAL))
+    changed = changed.where(~F.coalesce("now", zero).eqNullSafe(F.coalesce("before", zero))).select("area", "ts", F.lit(1).alias("changed"))
+    set_late = touched.groupBy("now.source_file", "now.area", "ts").agg(F.count(F.lit(1)).alias("_n")).join(changed, ["area", "ts"], "left")
+    set_late = set_late.groupBy("source_file", "area").agg(F.sum("_n").alias("n_current_late"), F.count("changed").alias("n_hours_changed"))
+    d, c = delivered.alias("d"), set_late.alias("c")
     joined = d.join(c, (F.col("d.source_file") == F.col("c.source_file")) & F.col("d.area").eqNullSafe(F.col("c.area")),
                     "left")
     return joined.select(

@@ -62,22 +62,26 @@ def project_series(readings: DataFrame, keys: Sequence[str] = ("load_id",)) -> D
     return readings.select(*keys, "area", F.col("ts").alias("time"), F.col("mw").alias("MW"))
 
 
-def trailing_hours(readings: DataFrame, hours: int = DEFAULT_TAIL_HOURS) -> DataFrame:
+def trailing_hours(readings: DataFrame, hours: int = DEFAULT_TAIL_HOURS, latest: DataFrame | None = None) -> DataFrame:
     """Rows of each area with ``ts`` in ``(latest - hours, latest]``, per-area latest.
 
-    The latest time is a window maximum over the area, so the input is
-    evaluated once.  An area's rows form one hourly series, whose length is
-    bounded by the time span, not by the volume of raw readings.
+    With ``latest``, a stored table of :func:`latest_timestamp`, a long history is
+    only filtered.  Without it the latest time is a window maximum over the area,
+    which reads the input once but shuffles it: right for series that cost more to
+    derive than to move.
     """
-    latest = F.max("ts").over(Window.partitionBy("area"))
-    return readings.withColumn("_cutoff", cutoff_before(latest, hours)) \
+    if latest is not None:
+        kept = readings.join(latest.withColumnRenamed("latest", "_latest"), "area")
+        return kept.where(F.col("ts") > cutoff_before("_latest", hours)).select(*readings.columns)
+    newest = F.max("ts").over(Window.partitionBy("area"))
+    return readings.withColumn("_cutoff", cutoff_before(newest, hours)) \
         .where(F.col("ts") > F.col("_cutoff")).drop("_cutoff")
 
 
 def trailing_demand(readings: DataFrame, hours: int = DEFAULT_TAIL_HOURS,
-                    keys: Sequence[str] = ("load_id",)) -> DataFrame:
+                    keys: Sequence[str] = ("load_id",), latest: DataFrame | None = None) -> DataFrame:
     """The trailing ``hours`` of each area as ``keys, area, time, MW``."""
-    return project_series(trailing_hours(readings, hours), keys)
+    return project_series(trailing_hours(readings, hours, latest), keys)
 
 
 def first_reading_time(series: DataFrame) -> DataFrame:

@@ -161,7 +161,11 @@ def sort_chronological(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_24h_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's readings after its latest time minus 24 hours, as ``time, MW``."""
-    return series.trailing_demand(readings(spark, data_dir))
+    table = readings(spark, data_dir)
+    # One row per area, written once: Spark then knows its size and needn't shuffle the readings.
+    path = run_dir(spark, "latest_timestamps")
+    series.latest_timestamp(table).write.parquet(path)
+    return series.trailing_demand(table, latest=spark.read.schema("area string, latest timestamp").parquet(path))
 
 
 def first_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,7 +354,7 @@ def dam_vs_actual_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trained_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Train (once per input version) and save the next-hour model; return its folder."""
-    path = keyed_dir(spark, "next_hour_model", input_fingerprint(spark, area_load_path(data_dir)))
+    path = keyed_dir(spark, "next_hour_model", str(fc.TRAINING_VERSION), input_fingerprint(spark, area_load_path(data_dir)))
     if not path_exists(spark, f"{path}/report/_SUCCESS"):
         trained, report = fc.train_gbt(readings(spark, data_dir))
         trained.save(path)
@@ -380,9 +384,9 @@ def batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each area's working set by walking the saved trees as one expression."""
-    path = trained_model_dir(spark, data_dir)
-    return fc.score_with_tree_walk(spark, load_feature_table(spark, data_dir), path)
+    """Score each area's working set with the saved ensemble and the statistics saved with it."""
+    trained = fc.TrainedModel.load(spark, trained_model_dir(spark, data_dir))
+    return fc.score_saved_model(load_feature_table(spark, data_dir), trained.model, moments=trained.moments)
 
 
 def area_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

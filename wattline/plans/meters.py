@@ -15,8 +15,8 @@ from wattline.operators import forecast as fc
 from wattline.operators import meter_load
 from wattline.operators import reports
 from wattline.operators import series
-from wattline.operators.incremental import hourly_table, refresh_hourly, upsert_readings
-from wattline.plans.storage import input_fingerprint, keyed_dir, path_exists, run_dir
+from wattline.operators.incremental import current_table, hourly_table, refresh_hourly, upsert_readings
+from wattline.plans.storage import input_fingerprint, keyed_dir, path_exists, read_stored, run_dir
 from wattline.sources import meter_readings as mr
 
 
@@ -39,15 +39,16 @@ def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_iso_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """``reading_id, ts``: the interval text of each distinct reading as a UTC instant."""
     from wattline.functions import parse_iso_offset
-    return raw_readings(spark, data_dir).dropDuplicates(["reading_id"]).select(
-        "reading_id", parse_iso_offset("interval_start_gmt").alias("ts"))
+    # Parsed first, so that only ids and times are compared.
+    parsed = raw_readings(spark, data_dir).select("reading_id", parse_iso_offset("interval_start_gmt").alias("ts"))
+    return parsed.dropDuplicates(["reading_id"])
 
 
 def ingest_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed readings (by interval day) and the quarantine; return the readings."""
     out = run_dir(spark, "ingest_meter_readings")
     mr.write_ingested_readings(raw_readings(spark, data_dir), f"{out}/readings", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/readings").select(*mr.TYPED_COLUMNS)
+    return read_stored(spark, f"{out}/readings", mr.TYPED_SCHEMA)
 
 
 def typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def upsert_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all readings into a fresh current table (by interval day); return it."""
     out = run_dir(spark, "upsert_meter_readings")
     upsert_readings(spark, out, typed_readings(spark, data_dir))
-    return spark.read.parquet(out).select(*meter_load.CURRENT_COLUMNS)
+    return current_table(spark, out)
 
 
 def hourly_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,30 +84,34 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return meter_load.late_delivery_report(parsed.where("_valid"))
 
 
-def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches: int = 4) -> DataFrame:
+def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches: int = 4, folder: str | None = None) -> DataFrame:
     """Apply the readings in ``n_batches`` delivery-time batches to stored tables.
 
-    Each batch upserts the current readings and rewrites only the hourly
-    days it touches (plus days newly inside an area's range).  Batch bounds
-    are delivery-time quantiles; progress is recorded after each batch, so a
-    rerun skips batches already applied.
+    Each batch upserts the current readings and rewrites only the hourly days it
+    touches.  The times that part the batches (delivery-time quantiles) and the
+    batches done are recorded in ``folder``, so a stopped run that is started again
+    with the same folder goes on where it stopped.  By default the folder is new.
     """
-    root = run_dir(spark, "incremental_hourly_area_load")
+    root = folder or run_dir(spark, "incremental_hourly_area_load")
     readings = typed_readings(spark, data_dir)
-    seconds = F.unix_seconds("received_at")
-    qs = readings.select(seconds.alias("s")).approxQuantile("s", [i / n_batches for i in range(1, n_batches)], 0.001)
-    edges = [None] + qs + [None]
-    for i in range(n_batches):
+    edges_path = f"{root}/_progress/edges"
+    if not path_exists(spark, f"{edges_path}/_SUCCESS"):
+        seconds = readings.select(F.unix_seconds("received_at").alias("s"))
+        inner = seconds.approxQuantile("s", [i / n_batches for i in range(1, n_batches)], 0.001)
+        spark.createDataFrame([(i, int(s)) for i, s in enumerate(inner)], "i int, s long").write.mode("overwrite").parquet(edges_path)
+    edges = [r["s"] for r in spark.read.schema("i int, s long").parquet(edges_path).orderBy("i").collect()]
+    for i, (after, until) in enumerate(zip([None, *edges], [*edges, None])):
         marker = f"{root}/_progress/batch={i}"
-        if path_exists(spark, marker):
+        if path_exists(spark, f"{marker}/_SUCCESS"):
             continue
-        cond = F.lit(True)
-        if edges[i] is not None:
-            cond = cond & (seconds > F.lit(edges[i]))
-        if edges[i + 1] is not None:
-            cond = cond & (seconds <= F.lit(edges[i + 1]))
-        days = upsert_readings(spark, f"{root}/current", readings.where(cond))
-        refresh_hourly(spark, f"{root}/current", f"{root}/hourly", f"{root}/bounds", days)
+        batch = readings
+        # The column itself is compared, so that Parquet can skip what lies outside.
+        if after is not None:
+            batch = batch.where(F.col("received_at") > F.timestamp_seconds(F.lit(after)))
+        if until is not None:
+            batch = batch.where(F.col("received_at") <= F.timestamp_seconds(F.lit(until)))
+        days = upsert_readings(spark, f"{root}/current", batch)
+        refresh_hourly(spark, f"{root}/current", f"{root}/hourly", days)
         spark.createDataFrame([(i,)], "batch int").write.mode("overwrite").parquet(marker)
     return hourly_table(spark, f"{root}/hourly")
 
@@ -144,7 +149,7 @@ def meter_area_summary(spark: SparkSession, data_dir: str, zone: str = reports.D
 
 
 def _meter_model_dir(spark: SparkSession, data_dir: str) -> str:
-    path = keyed_dir(spark, "meter_next_hour_model", input_fingerprint(spark, meter_readings_path(data_dir)))
+    path = keyed_dir(spark, "meter_next_hour_model", str(fc.TRAINING_VERSION), input_fingerprint(spark, meter_readings_path(data_dir)))
     if not path_exists(spark, f"{path}/report/_SUCCESS"):
         trained, report = fc.train_gbt(_materialized_hourly_series(spark, data_dir), oldest_first=hour_order())
         trained.save(path)

@@ -9,7 +9,8 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -50,11 +51,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """Path, size and modification time of an input, to key derived artifacts."""
+    """Path, size and newest modification time of an input, to key derived artifacts."""
     fs, p = _fs_path(spark, path)
     summary = fs.getContentSummary(p)
-    status = fs.getFileStatus(p)
-    return f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{status.getModificationTime()}"
+    newest, files = fs.getFileStatus(p).getModificationTime(), fs.listFiles(p, True)
+    while files.hasNext():
+        newest = max(newest, files.next().getModificationTime())
+    return f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{newest}"
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
@@ -63,3 +66,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet table with its declared columns; empty if nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    # Columns that the folders are named after aren't part of the table.
+    return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)

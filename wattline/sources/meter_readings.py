@@ -30,30 +30,14 @@ METER_READINGS_SCHEMA = T.StructType(
     ]
 )
 
+TYPED_SCHEMA = ("reading_id long, meter_id long, area string, ts timestamp, mw double, quality_flag string, "
+                "revision int, received_at timestamp")
 TYPED_COLUMNS = ("reading_id", "meter_id", "area", "ts", "mw", "quality_flag", "revision", "received_at")
 
 
 def read_meter_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered readings from Parquet with the declared schema.
-
-    The scan is spread over the cluster's parallelism when the files arrive
-    in fewer splits than that (see :func:`spread_small_scan`).
-    """
-    return spread_small_scan(spark.read.schema(METER_READINGS_SCHEMA).parquet(path))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the default parallelism.
-
-    A table stored as one large row group is read by a single task, and all
-    map-side work before the first shuffle (parsing, partial aggregation)
-    would run on one core.  A large table arrives in many splits and is left
-    alone, so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    """Read delivered readings from Parquet with the declared schema."""
+    return spark.read.schema(METER_READINGS_SCHEMA).parquet(path)
 
 
 def parse_readings(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -93,7 +77,8 @@ def split_readings(raw: DataFrame, drop_copies: bool = True) -> tuple[DataFrame,
     bad = raw.where(parse_iso_offset("interval_start_gmt").isNull()).select(
         "reading_id", "interval_start_gmt", F.lit("bad_ts").alias("reason"))
     if drop_copies:
-        valid = valid.dropDuplicates(["reading_id"])
+        # Partitioned by the key first, so that one sort serves both steps of the aggregation.
+        valid = valid.repartition("reading_id").dropDuplicates(["reading_id"])
         bad = bad.dropDuplicates(["reading_id"])
     return valid, bad
 
