@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wattline.llm.tables import read_table, stored
 
-# Lines that the rolling hash covers, and the mean number of lines from one cut to the next.
+# Lines that the rolling hash covers, and one in how many lines it cuts after. A chunk has two lines or more.
 WINDOW, SPACING = 2, 2
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -31,7 +31,7 @@ def cut_lines(text: str) -> list[tuple[int, int]]:
     rolling, start, chunks = 0, 0, []
     for i, h in enumerate(hashes):
         rolling = rolling * _BASE + h - (hashes[i - WINDOW] * oldest if i >= WINDOW else 0) & _MASK
-        if (rolling >> 32) % SPACING == 0 or i == len(hashes) - 1:
+        if i > start and (rolling >> 32) % SPACING == 0 or i == len(hashes) - 1:
             chunks.append((start, i + 1))
             start = i + 1
     return chunks

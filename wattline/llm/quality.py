@@ -4,7 +4,7 @@ A document fails the base rules when it has under ``min_words`` words or when
 over ``max_repeat_pct`` percent of its words lie in repeated word windows. The
 others are judged by the Jensen-Shannon distance between their histograms (of
 character classes, and of each language's most common words) and those of the
-languages, learned from the same table.
+languages, learned from the texts of the same table that pass the base rules.
 """
 
 from __future__ import annotations
@@ -156,7 +156,9 @@ def judge_rows(
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in carry or docs.columns]).alias("row"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     counts = stored(text_counts(rows).drop("text"), "text_counts")
-    references = language_references(counts)
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
+    # What the base rules reject shows nothing of how a language is written.
+    references = language_references(counts.where(~failed))
     common = F.concat("common_counts", F.array(
         F.col("n_words") - F.aggregate("common_counts", F.lit(0).cast("long"), lambda a, x: a + x)))
     out = counts.withColumns({"class_shares": _shares(F.col("class_counts")), "common_shares": _shares(common)})
@@ -165,7 +167,6 @@ def judge_rows(
         return F.array_min(F.array(*[_js_distance(F.col(shares), r[i]) for r in references.values()])) if references else F.lit(0.0)
 
     out = out.withColumns({"class_distance": nearest("class_shares", 0), "common_distance": nearest("common_shares", 1)})
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     normal = (F.col("class_distance") <= max_class_distance) & (
         (F.col("common_distance") <= max_common_distance) | (F.col("n_words") < min_common_words))
     return out.select(
