@@ -42,3 +42,16 @@ def test_serve_requests_unknown_area_and_bad_zone(spark):
         ("A-TAC", "Asia/Tokyo", 1095, dt.date(2024, 3, 30), 1)
     assert (out[2].zone, out[2].headline_mw, out[2].chart_date) == ("UTC", None, dt.date(2024, 3, 30))
     assert (out[3].area, out[3].headline_mw, out[3].n_points) == (None, None, None)
+
+
+def test_corrections_keep_the_largest_load_and_flag_conflicts(spark):
+    from wattline.operators.quality import dedupe_corrections
+    from wattline.sources.load_table import AREA_LOAD_SCHEMA
+
+    # Worked out by hand: equal copies, two different loads, a missing one, and only missing ones.
+    loads = {0: [5.0, 5.0], 1: [5.0, 7.0], 2: [None, 3.0], 3: [None, float("nan")]}
+    rows = [{"load_id": 10 * h + i, "tac_area_name": "A-TAC", "market_run_id": "ACTUAL", "interval_start_time": T0 + hours(h), "mw": mw}
+            for h, versions in loads.items() for i, mw in enumerate(versions)]
+    table = spark.createDataFrame([tuple(r.get(f.name) for f in AREA_LOAD_SCHEMA) for r in rows], "struct<" + ",".join(f"`{f.name}`:{f.dataType.simpleString()}" for f in AREA_LOAD_SCHEMA) + ">")
+    got = [(r.mw, r.n_versions, r.has_conflict) for r in dedupe_corrections(table).orderBy("ts").collect()]
+    assert got == [(5.0, 2, False), (7.0, 2, True), (3.0, 2, False), (None, 2, False)]
