@@ -166,19 +166,35 @@ def test_shared_chunks_leave_only_their_first_copy(spark):
     got = {r.row.doc_id: r for r in line_chunks.remove_shared_chunks(table).collect()}
     seen = set()
     for i in sorted(texts):
-        gone = 0
+        gone = set()
         for _, start, end, body in line_chunks.shared_units(texts[i] or ""):
-            gone += (end - start) * (body in seen)
+            gone |= set(range(start, end)) if body in seen else set()
             seen.add(body)
-        assert got[i].removed_lines == gone and got[i].row.rest == "x"
-        assert (got[i].row.text == texts[i]) == (gone == 0)
-    assert got[0].removed_lines == 0 and got[3].removed_lines >= 6 and "own end 3" in got[3].row.text
+        assert got[i].removed_lines == len(gone) and got[i].row.rest == "x"
+        assert (got[i].row.text == texts[i]) == (not gone)
+    assert got[0].removed_lines == 0 and all(got[i].row.text == f"own beginning {i}\nown end {i}" for i in range(1, 5))
     # With hashes of two bits nearly all chunks collide, and only equal ones may go.
     weak = line_chunks.remove_shared_chunks(table, hash_bits=2).collect()
     assert all(set((texts[r.row.doc_id] or "").split("\n")) >= set((r.row.text or "").split("\n")) for r in weak)
     assert line_chunks.remove_shared_chunks(table.limit(0)).count() == 0
 
 
+def test_short_shared_passages_go_whole_in_any_surroundings(spark):
+    texts, left = {}, {}
+    for n in range(1, 5):
+        passage = [_sentence("en", 100 * n + i, 60 // n + 1) for i in range(n)]
+        for copy in range(12):
+            own = [f"line {i} of copy {copy} about {n}" for i in range(6)]
+            at, key = copy % 7, 100 * n + copy
+            texts[key] = "\n".join(own[:at] + passage + own[at:])
+            left[key] = "\n".join(own) if copy else texts[key]
+    # Copies inside one text: the third and fourth line repeat the first two, three equal lines hold no second pair.
+    texts |= {900: "one two\nthree\none two\nthree", 901: "again\nagain\nagain", 902: "short line", 903: "short line"}
+    left |= {900: "one two\nthree", 901: texts[901], 902: "short line", 903: "short line"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.row.doc_id: r.row.text for r in line_chunks.remove_shared_chunks(table).collect()} == left
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(4)
     texts = {}

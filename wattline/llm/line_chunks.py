@@ -1,9 +1,8 @@
-"""Removing passages of several lines that documents share.
+"""Removing passages that documents share: several lines, or one long line.
 
-A text is cut into chunks of lines where a rolling hash of the last lines says
-so. The cuts depend on what the lines contain and not on where they stand, so a
-shared passage is cut alike in every document, whatever surrounds it. Of all
-chunks with the same bytes, the first stays.
+Every two lines in a row are a chunk, and so is every long line alone. The
+chunks overlap, so those of a shared passage cover all of it, whatever surrounds
+it. Of all chunks with the same bytes, the first stays.
 """
 
 from __future__ import annotations
@@ -18,47 +17,55 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from wattline.llm.tables import read_table, stored
 
-# Lines that the rolling hash covers, and one in how many lines it cuts after. A chunk has two lines or more.
-WINDOW, SPACING = 2, 2
-_BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
-
-
-def cut_lines(text: str) -> list[tuple[int, int]]:
-    """First line and end of each chunk; together they hold all lines (split at line feeds) in order."""
-    hashes = [xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) for line in text.split("\n")]
-    oldest = pow(_BASE, WINDOW, 1 << 64)
-    rolling, start, chunks = 0, 0, []
-    for i, h in enumerate(hashes):
-        rolling = rolling * _BASE + h - (hashes[i - WINDOW] * oldest if i >= WINDOW else 0) & _MASK
-        if i > start and (rolling >> 32) % SPACING == 0 or i == len(hashes) - 1:
-            chunks.append((start, i + 1))
-            start = i + 1
-    return chunks
+# A line of more words than this is a passage by itself.
+LONG_LINE = 50
 
 
 def shared_units(text: str, hash_bits: int = 64) -> Iterator[tuple[int, int, int, str]]:
-    """Hash, first line, end and text of the chunks that have two or more lines that aren't blank."""
+    """Hash, first line, end and text of each chunk: a long line, or two lines (split at line feeds) with nothing but blank ones between.
+
+    Two long lines make no chunk together, since each is one already.
+    """
     lines = text.split("\n")
-    for start, end in cut_lines(text):
-        if sum(1 for x in lines[start:end] if x.strip()) > 1:
-            body = "\n".join(lines[start:end])
-            yield (xxhash.xxh3_64_intdigest(body.encode("utf-8", "replace")) >> 64 - hash_bits) - (1 << hash_bits - 1), start, end, body
+    before, long_before = None, False
+    for i, line in enumerate(lines):
+        words = len(line.split(None, LONG_LINE))
+        if not words:
+            continue
+        is_long = words > LONG_LINE
+        for start in ([i] if is_long else []) + ([before] if before is not None and not (is_long and long_before) else []):
+            body = "\n".join(lines[start : i + 1])
+            yield (xxhash.xxh3_64_intdigest(body.encode("utf-8", "replace")) >> 64 - hash_bits) - (1 << hash_bits - 1), start, i + 1, body
+        before, long_before = i, is_long
+
+
+def repeated_lines(text: str, marks: list[dict], hash_bits: int = 64) -> set[int]:
+    """Lines of the chunks that ``marks`` (``h``, ``start``, ``first``) calls later copies; one that overlaps the first copy isn't a second."""
+    firsts = {(m["h"], m["start"]): m["first"] for m in marks}
+    gone, first_ends = set(), {}
+    for h, start, end, _ in shared_units(text, hash_bits) if not all(firsts.values()) else ():
+        first = firsts.get((h, start))
+        if first:
+            first_ends[h] = end
+        elif first is not None and start >= first_ends.get(h, 0):
+            gone.update(range(start, end))
+    return gone
 
 
 def _bodies(batches: Iterator[pa.RecordBatch], hash_bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        rows = set()
         for text, marks in zip(batch.column(0), batch.column(1)):
             wanted = {(m["h"], m["start"]) for m in marks.as_py()}
-            rows += [{"h": h, "body": body} for h, start, _, body in shared_units(text.as_py(), hash_bits) if (h, start) in wanted]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema({"h": pa.int64(), "body": pa.string()}))
+            rows.update((h, body) for h, start, _, body in shared_units(text.as_py(), hash_bits) if (h, start) in wanted)
+        yield pa.RecordBatch.from_pylist([{"h": h, "body": body} for h, body in rows], pa.schema({"h": pa.int64(), "body": pa.string()}))
 
 
 def remove_shared_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_bits: int = 64) -> DataFrame:
     """Each row of ``docs`` as a struct column ``row``, its text without repeated chunks, with ``removed_lines`` and ``removed_chars``.
 
-    The first of equal chunks, by key and then by place, stays. Chunks are found by
+    The first of equal chunks, by key and then by place, stays, unless another shared
+    chunk takes its lines along; each line's first copy always stays. Chunks are found by
     hash, and none is removed whose hash also belongs to other bytes. Null and
     empty texts and rows without a key stay as they are. Rows that repeat a key and
     its text count as one document and get the same text.
@@ -92,18 +99,10 @@ def remove_shared_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
         for batch in batches:
             texts, lines, chars = [], [], []
             for t, marks in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                gone = {(m["h"], m["start"]) for m in marks or () if not m["first"]}
-                spans = [(s, e) for h, s, e, _ in shared_units(t, hash_bits) if (h, s) in gone] if gone else []
-                kept = t
-                if spans:
-                    parts, at = [], 0
-                    split = t.split("\n")
-                    for s, e in [*spans, (len(split), 0)]:
-                        parts += split[at:s]
-                        at = e
-                    kept = "\n".join(parts)
+                gone = repeated_lines(t, marks, hash_bits) if marks else ()
+                kept = "\n".join(line for i, line in enumerate(t.split("\n")) if i not in gone) if gone else t
                 texts.append(kept)
-                lines.append(sum(e - s for s, e in spans))
+                lines.append(len(gone))
                 chars.append(len(t or "") - len(kept or ""))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(texts, pa.string()), pa.array(lines, pa.int64()), pa.array(chars, pa.int64())],
