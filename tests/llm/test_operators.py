@@ -242,6 +242,20 @@ def test_quality_rules(docs, none, texts):
     assert quality.keep_good(none).count() == 0 and quality.keep_good(docs).columns == docs.columns
 
 
+def test_lists_without_common_words_go_and_clean_texts_stay(spark):
+    # Made-up prose in which a fifth of the words are common ones, and lists of its other words between bars.
+    def words(seed, n, share):
+        rng = random.Random(seed)
+        return [rng.choice(quality.COMMON_WORDS["en"]) if rng.random() < share else "".join(rng.choices("aeionrst", k=6)) for _ in range(n)]
+
+    clean = {i: " ".join(words(i, 50 + 5 * i, 0.2)) + "." for i in range(100)}
+    lists = {i: " | ".join(words(i, 30 + 5 * (i - 100), 0)) for i in range(100, 130)}
+    table = spark.createDataFrame([(i, t, "en") for i, t in (clean | lists).items()], "doc_id long, text string, lang string")
+    # The bars alone must not decide.
+    got = quality.judge_rows(table, max_class_distance=1.0).where("kept").select("row.doc_id").collect()
+    assert {r.doc_id for r in got} == set(clean)
+
+
 def test_model_beats_independent_words_and_sums_to_one(docs, none, texts):
     got = {r.row.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 30"), BYTE_LEVEL).collect()}
     words = {i: (t or "").encode().lower().split() for i, (t, _) in texts.items()}

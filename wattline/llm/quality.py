@@ -5,6 +5,7 @@ over ``max_repeat_pct`` percent of its words lie in repeated word windows. The
 others are judged by the Jensen-Shannon distance between their histograms (of
 character classes, and of each language's most common words) and those of the
 languages, learned from the texts of the same table that pass the base rules.
+They also fail when they have far fewer common words than those languages.
 """
 
 from __future__ import annotations
@@ -149,8 +150,11 @@ def judge_rows(
     ``common_distance``, ``base_failed`` and ``kept``.
 
     A distance is the smallest over the languages, so a missing or wrong ``lang``
-    does no harm. The common-word distance decides only from ``min_common_words``
-    words on: shorter texts may lack function words by chance. Null and empty
+    does no harm. Common words decide only from ``min_common_words`` words on:
+    shorter texts may lack them by chance. A text without any is no further from
+    a language than a short clean one, so their number counts besides the
+    distance: it must reach half of what the language with the fewest would
+    have, less the square root of that whole number for chance. Null and empty
     texts fail the base rules. Repeated rows are judged each; an empty table
     gives an empty result.
     """
@@ -159,16 +163,18 @@ def judge_rows(
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
     # What the base rules reject shows nothing of how a language is written.
     references = language_references(counts.where(~failed))
-    common = F.concat("common_counts", F.array(
-        F.col("n_words") - F.aggregate("common_counts", F.lit(0).cast("long"), lambda a, x: a + x)))
+    n_common = F.aggregate("common_counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    common = F.concat("common_counts", F.array(F.col("n_words") - n_common))
     out = counts.withColumns({"class_shares": _shares(F.col("class_counts")), "common_shares": _shares(common)})
 
     def nearest(shares: str, i: int) -> Column:
         return F.array_min(F.array(*[_js_distance(F.col(shares), r[i]) for r in references.values()])) if references else F.lit(0.0)
 
     out = out.withColumns({"class_distance": nearest("class_shares", 0), "common_distance": nearest("common_shares", 1)})
+    expected = F.col("n_words") * min((sum(r[1][:-1]) / sum(r[1]) for r in references.values()), default=0.0)
+    enough = n_common >= expected / 2 - F.sqrt(expected)
     normal = (F.col("class_distance") <= max_class_distance) & (
-        (F.col("common_distance") <= max_common_distance) | (F.col("n_words") < min_common_words))
+        (F.col("common_distance") <= max_common_distance) & enough | (F.col("n_words") < min_common_words))
     return out.select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "common_distance",
         failed.alias("base_failed"), (~failed & normal).alias("kept"))
