@@ -119,6 +119,18 @@ def test_language_of_held_out_texts(docs, none, texts):
     assert language.keep_identified(docs).columns == docs.columns
 
 
+def test_texts_in_other_languages_of_the_same_script_go(spark):
+    foreign = {
+        1000: "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan heille on annettu järki ja omatunto",
+        1001: "wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw są oni obdarzeni rozumem i sumieniem",
+        1002: "xqzv kwpj vvqk zzxw jqpk wkzx qvjx pzkw xjqv kkzp wqxj zvpk jxqw",
+    }
+    clean = {i: (_sentence(lang, i, 4 + i % 90), lang) for i in range(400) for lang in [("en", "fr")[i % 2]]}
+    rows = [(i, *x) for i, x in clean.items()] + [(i, x, None) for i, x in foreign.items()]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == set(clean)
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))

@@ -8,6 +8,7 @@ profile has its own n-grams least out of place (Cavnar and Trenkle, 1994).
 from __future__ import annotations
 
 import functools
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,8 @@ from wattline.llm.texts import map_texts
 
 UNKNOWN = "und"
 PROFILE_SIZE = 300
+# Scores that a length needs before they tell what is usual.
+FEWEST = 20
 # Bits of one character in an n-gram's number; code points need 21.
 _BITS = 21
 
@@ -98,18 +101,25 @@ class ProfileMatcher:
             order = np.argsort(profiles[name])
             self.sorted.append((profiles[name][order], order))
 
-    def match(self, text: str | None) -> tuple[str, float]:
-        """The language and 1 minus the distance over the largest possible one."""
+    def scores(self, text: str | None) -> list[float]:
+        """For each name, 1 minus the distance over the largest possible one; nothing for a text without letters."""
         grams = top_ranked(*ngram_counts(text or ""), self.size)
-        if not len(grams) or not self.names:
-            return UNKNOWN, 0.0
+        if not len(grams):
+            return []
         rank = np.arange(len(grams))
         distances = []
         for keys, ranks in self.sorted:
             at = np.minimum(np.searchsorted(keys, grams), len(keys) - 1)
             distances.append(int(np.where(keys[at] == grams, np.abs(ranks[at] - rank), self.size).sum()))
-        best = int(np.argmin(distances))
-        return self.names[best], 1.0 - distances[best] / (self.size * len(grams))
+        return [1.0 - d / (self.size * len(grams)) for d in distances]
+
+    def match(self, text: str | None) -> tuple[str, float]:
+        """The nearest language and its score."""
+        scores = self.scores(text)
+        if not scores:
+            return UNKNOWN, 0.0
+        best = int(np.argmax(scores))
+        return self.names[best], scores[best]
 
 
 def identify_language(
@@ -129,14 +139,48 @@ def identify_language(
     return map_texts(docs, text, carry or docs.columns, predict, "lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang", min_score: float = 0.1) -> DataFrame:
+def least_scores(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE) -> dict[int, float]:
+    """The least score, by binary digits of a text's length, of a text in one of the languages.
+
+    It lies three times as far below the median of what labelled texts score in
+    their own language as the lowest twentieth does, so a few wrong labels do no
+    harm, and at least a third below that median. Each text counts whole and, so that short lengths are known too, cut to
+    one of them. Lengths with under ``FEWEST`` scores have no limit.
+    """
+    matcher = ProfileMatcher(profiles, size)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                digits = len(x).bit_length()
+                # Three quarters of the way through the texts of so many digits.
+                short = x[: 3 << zlib.crc32(x.encode("utf-8", "replace")) % (digits - 3) + 1] if digits > 3 else ""
+                for part in (x, short):
+                    if scores := matcher.scores(part):
+                        found.append((len(part).bit_length(), scores[matcher.names.index(name)]))
+            digits, scores = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"digits": pa.array(digits, pa.int32()), "score": pa.array(scores, pa.float64())})
+
+    labelled = docs.where(F.col(text).isNotNull() & F.col(lang).isin(matcher.names)).select(text, lang)
+    spread = labelled.mapInArrow(score, "digits int, score double").groupBy("digits").agg(
+        F.count("*").alias("n"), F.percentile_approx("score", [0.05, 0.5], 10_000).alias("q"))
+    return {r["digits"]: min(3 * r["q"][0] - 2 * r["q"][1], r["q"][1] * 2 / 3) for r in spread.where(F.col("n") >= FEWEST).collect()}
+
+
+def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The rows of ``docs``, with all columns, whose text is in one of the table's languages.
 
-    Texts without letters go, and those whose n-grams are further from every
-    language than ``min_score`` allows. A table without any language keeps nothing.
+    Texts without letters go, and those that score less than :func:`least_scores`
+    at their length, or at the nearest length that has a limit. A table without
+    any language keeps nothing.
     """
-    judged = identify_language(docs, learn_profiles(docs, text, lang), text)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
+    profiles = learn_profiles(docs, text, lang)
+    limits = least_scores(docs, profiles, text, lang)
+    nearest = [limits[min(limits, key=lambda known: abs(known - digits))] if limits else 0.0 for digits in range(33)]
+    digits = F.length(F.bin(F.length(F.col("row")[text])))
+    judged = identify_language(docs, profiles, text)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= F.element_at(F.array(*map(F.lit, nearest)), digits + 1))).select("row.*")
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
