@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -289,6 +290,26 @@ def test_model_beats_independent_words_and_sums_to_one(docs, none, texts):
     assert np.sum(every, 0) == pytest.approx(1, abs=1e-3)
 
 
+def test_attention_trains_on_every_id_with_what_stands_before_it():
+    block, before = language_model.BLOCK, language_model.BEFORE
+    for n in (2, block, block + 1, block + 2, 5 * block + 3):
+        ids = np.arange(n)
+        seen = {}
+        for window in language_model.training_windows(ids):
+            for at in range(block + 1, 2 * block + 1):
+                if window[at] != before:
+                    assert window[at] not in seen
+                    seen[window[at]] = [x for x in window[:at] if x != before]
+        assert sorted(seen) == list(range(1, n))
+        assert all(context == list(range(max(0, (i - 1) // block * block - block), i)) for i, context in seen.items())
+    # All texts' windows reach the training, also those left over from full batches.
+    texts = [_sentence("en", i, 40 * i) for i in range(60)]
+    batches = [pa.RecordBatch.from_pydict({"text": texts[i : i + 7]}) for i in range(0, 60, 7)]
+    found = np.concatenate(list(language_model._window_batches(iter(batches), BYTE_LEVEL)))
+    read = language_model.words_of(BYTE_LEVEL).read
+    assert (found[:, block + 1 :] != before).sum() == sum(len(read(t)[1]) - 1 for t in texts)
+
+
 def test_transcripts_recover_roles(spark):
     # Made-up chats; every fourth speaker marker is missing.
     def chat(seed):

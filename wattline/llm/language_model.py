@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.byte_tokens import encoder
-from wattline.llm.subwords import list_array
 from wattline.llm.tables import crc_fold, read_table, stored
 from wattline.llm.texts import Memo, map_texts
 
@@ -39,10 +38,8 @@ IDS = VOCABULARY + 2
 BLOCK = 16
 CLASSES = 32
 WIDTH = 16
-# Of a training text, every so many ids a window is kept for the attention layer.
-WINDOW_EVERY = 1024
+# Each round trains on its share of the texts.
 ROUNDS = 2
-WINDOWS_PER_TASK = 20_000
 BATCH = 256
 # Words that make up more than one in so many are sent to all tasks; there are no more of them than this.
 FREQUENT = 1_000_000
@@ -78,10 +75,10 @@ def _hashes(words, memo: Memo) -> np.ndarray:
 
 def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """One pass over the training texts: partial counts of words (``word``, a hash) and of three
-    neighbouring ids (``triple``), each with ``n``, and ``window``s to train the attention layer on."""
+    neighbouring ids (``triple``), each with ``n``."""
 
     def table(rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        kinds = {"word": pa.int64(), "triple": pa.int64(), "n": pa.int64(), "window": pa.list_(pa.int32())}
+        kinds = {"word": pa.int64(), "triple": pa.int64(), "n": pa.int64()}
         return pa.RecordBatch.from_pydict({k: columns.get(k, pa.nulls(rows, kind)) for k, kind in kinds.items()})
 
     def words_table(counts: Counter, memo: Memo) -> pa.RecordBatch:
@@ -90,17 +87,11 @@ def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = words_of(tokenizer), Counter()
         for batch in batches:
-            windows, triples = [], []
+            triples = []
             for t in batch.column(0):
                 words, ids, _ = reader.read(t.as_py())
                 counts.update(words)
-                # Windows begin a block before the first id, at a place that differs from text to text.
-                padded = np.concatenate((np.full(BLOCK, BEFORE, np.int32), ids))
-                triples.append(_triples(padded[BLOCK - 1 :]))
-                for at in range(len(ids) * 37 % WINDOW_EVERY if len(ids) > WINDOW_EVERY else 0, len(ids) - BLOCK, WINDOW_EVERY):
-                    windows.append(padded[at : at + 2 * BLOCK + 1])
-            if windows:
-                yield table(len(windows), window=list_array(windows))
+                triples.append(_triples(np.concatenate(([BEFORE], ids))))
             if triples:
                 keys, n = np.unique(np.concatenate(triples), return_counts=True)
                 yield table(len(keys), triple=pa.array(keys), n=pa.array(n))
@@ -110,7 +101,18 @@ def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
         if counts:
             yield words_table(counts, reader.hashes)
 
-    return docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(run, "word long, triple long, n long, window array<int>")
+    return docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(run, "word long, triple long, n long")
+
+
+def training_windows(ids: np.ndarray) -> np.ndarray:
+    """Windows of two blocks and the id after them, a block apart, so that each id of a text but the first is predicted once.
+
+    ``BEFORE`` stands before the text and fills the last window up.
+    """
+    blocks = -(-(len(ids) - 1) // BLOCK)
+    padded = np.full((blocks + 1) * BLOCK + 1, BEFORE, np.int32)
+    padded[BLOCK : BLOCK + len(ids)] = ids
+    return np.lib.stride_tricks.sliding_window_view(padded, 2 * BLOCK + 1)[::BLOCK]
 
 
 def _triples(ids: np.ndarray) -> np.ndarray:
@@ -184,24 +186,23 @@ class Attention:
         return weights @ v, weights, q, k, v
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> Attention:
-        """Gradient of the mean cross-entropy of the classes ``targets``; ``prior``: their log probabilities by the counts."""
+        """Gradient of the mean cross-entropy of the classes ``targets`` (-1: none); ``prior``: their log probabilities by the counts."""
         gathered, weights, q, k, v = self.attend(windows)
         logits = prior + gathered @ self.output
         logits = np.exp(logits - logits.max(2, keepdims=True))
         wrong = logits / logits.sum(2, keepdims=True)
         np.put_along_axis(wrong, targets[..., None], np.take_along_axis(wrong, targets[..., None], 2) - 1, 2)
-        wrong /= np.float32(targets.size)
+        counted = targets >= 0
+        wrong *= (counted / np.float32(counted.sum())).astype(np.float32)[..., None]
         d_gathered = wrong @ self.output.T
         d_weights = d_gathered @ v.transpose(0, 2, 1)
         d_scores = weights * (d_weights - (d_weights * weights).sum(2, keepdims=True))
         scale = np.float32(WIDTH**-0.5)
-        out = Attention(*[np.zeros_like(x) for x in vars(self).values()])
-        np.add.at(out.query, windows[:, BLOCK:], d_scores @ k * scale)
-        np.add.at(out.key, windows, d_scores.transpose(0, 2, 1) @ q * scale)
-        np.add.at(out.value, windows, weights.transpose(0, 2, 1) @ d_gathered)
-        out.place[:] = d_scores.sum(0)
-        out.output[:] = np.einsum("btd,btc->dc", gathered, wrong)
-        return out
+        places = windows[..., None] * WIDTH + np.arange(WIDTH)
+        per_id = lambda at, x: np.bincount(at.ravel(), x.ravel(), IDS * WIDTH).reshape(IDS, WIDTH)
+        return Attention(
+            per_id(places[:, BLOCK:], d_scores @ k * scale), per_id(places, d_scores.transpose(0, 2, 1) @ q * scale),
+            per_id(places, weights.transpose(0, 2, 1) @ d_gathered), d_scores.sum(0), gathered.reshape(-1, WIDTH).T @ wrong.reshape(-1, CLASSES))
 
 
 @dataclass
@@ -230,46 +231,57 @@ def smooth_counts(pairs: np.ndarray, frequent: np.ndarray, following: np.ndarray
     return Counts(classes, context, np.log(np.maximum(prior, 1e-30)).astype(np.float32), np.log(p).astype(np.float32))
 
 
-def train_on(model: Attention, windows: np.ndarray, counts: Counts, rate: float) -> Attention:
-    """One pass over ``windows`` (with the id after them) by Adam."""
-    at, mean, spread = model.flat(), 0.0, 0.0
-    for step in range(-(-len(windows) // BATCH)):
-        part = windows[step * BATCH : (step + 1) * BATCH]
+def train_on(model: Attention, parts: Iterator[np.ndarray], counts: Counts, rate: float) -> tuple[Attention, int]:
+    """One pass over ``parts`` of :func:`training_windows` by Adam, in ever smaller steps, and how many windows there were."""
+    at, mean, spread, seen = model.flat(), 0.0, 0.0, 0
+    for step, part in enumerate(parts):
         prior = counts.prior[counts.contexts(part[:, BLOCK - 1 : -2], part[:, BLOCK:-1])]
-        g = model.gradient(part[:, :-1], counts.classes[part[:, BLOCK + 1 :]], prior).flat()
+        following = part[:, BLOCK + 1 :]
+        g = model.gradient(part[:, :-1], np.where(following == BEFORE, -1, counts.classes[following]), prior).flat()
         mean, spread = 0.9 * mean + 0.1 * g, 0.99 * spread + 0.01 * g * g
-        at = at - rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
+        step_rate = rate / (1 + step / 100) ** 0.5
+        at = at - step_rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
         model = model.filled(at)
-    return model
+        seen += len(part)
+    return model, seen
+
+
+def _window_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[np.ndarray]:
+    """All training windows of the texts, ``BATCH`` at a time."""
+    reader, waiting, n = words_of(tokenizer), [], 0
+    for batch in batches:
+        for t in batch.column(0):
+            waiting.append(training_windows(reader.read(t.as_py())[1]))
+            n += len(waiting[-1])
+            if n >= BATCH:
+                windows = np.concatenate(waiting)
+                whole = n - n % BATCH
+                yield from windows[:whole].reshape(-1, BATCH, windows.shape[1])
+                waiting, n = [windows[whole:]], n - whole
+    if n:
+        yield np.concatenate(waiting)
 
 
-def train_attention(windows: DataFrame, counts: Counts) -> Attention:
-    """Every task trains on its share of all ``window``s; the mean of the tasks' models starts the next round.
+def train_attention(texts: DataFrame, tokenizer: str, counts: Counts) -> Attention:
+    """Every task trains on all ids of its ``text``s; the mean of the tasks' models starts the next round, on other texts.
 
     The means are taken by Spark, so what reaches the driver is one model a round.
     """
     model = Attention.fresh()
-    n = windows.count()
-    if not n:
-        return model
-    shares = windows.repartition(-(-n // WINDOWS_PER_TASK))
-    known = windows.sparkSession.sparkContext.broadcast(counts)
+    known = texts.sparkSession.sparkContext.broadcast(counts)
     for k in range(ROUNDS):
         start = model
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trained, weight, rate = start, 0, 0.01 / (k + 1)
-            for batch in batches:
-                part = batch.column(0).flatten().to_numpy().reshape(-1, 2 * BLOCK + 1)
-                if len(part):
-                    trained = train_on(trained, part, known.value, rate)
-                    weight += len(part)
+            trained, weight = train_on(start, _window_batches(batches, tokenizer), known.value, 0.01 / (k + 1))
             if weight:
                 flat = trained.flat().astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat), dtype=np.int32), "x": flat * weight, "w": np.full(len(flat), float(weight))})
 
-        means = shares.mapInArrow(run, "i int, x double, w double").groupBy("i").agg((F.sum("x") / F.sum("w")).alias("x"))
-        model = model.filled(means.toPandas().sort_values("i")["x"].to_numpy())
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        means = share.mapInArrow(run, "i int, x double, w double").groupBy("i").agg((F.sum("x") / F.sum("w")).alias("x")).toPandas()
+        if len(means):
+            model = model.filled(means.sort_values("i")["x"].to_numpy())
     return model
 
 
@@ -307,8 +319,8 @@ class LanguageModel:
         return own - np.log(np.exp(shift, out=shift) @ np.ones(CLASSES, np.float32)) + self.counts.logs[contexts, following]
 
 
-def train_model(gathered: DataFrame) -> LanguageModel:
-    """The model of the counts and windows that :func:`gather_counts` stored."""
+def train_model(gathered: DataFrame, texts: DataFrame, tokenizer: str) -> LanguageModel:
+    """The model of the counts that :func:`gather_counts` stored and of the ``text``s they come from."""
     triples = gathered.where("triple is not null").groupBy("triple").agg(F.sum("n").alias("n"))
     triples = stored(triples.withColumn("context", F.floor(F.col("triple") / IDS)), "triples")
 
@@ -327,7 +339,7 @@ def train_model(gathered: DataFrame) -> LanguageModel:
     keys, n = counts_of(triples.join(chosen, "context", "left_semi"), F.col("triple"))
     following[np.searchsorted(frequent, keys // IDS), keys % IDS] = n
     counts = smooth_counts(pairs.reshape(IDS, IDS), frequent, following)
-    return LanguageModel(train_attention(gathered.where("window is not null").select("window"), counts), counts)
+    return LanguageModel(train_attention(texts, tokenizer, counts), counts)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -341,7 +353,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str
     """
     spark = docs.sparkSession
     gathered = stored(gather_counts(training, tokenizer, text), "language_counts")
-    model = train_model(gathered)
+    model = train_model(gathered, training.select(F.coalesce(F.col(text), F.lit("")).alias("text")), tokenizer)
     counts = stored(gathered.where("word is not null").groupBy("word").agg(F.sum("n").alias("c")), "word_counts")
     n_ends = training.count()
     n_words, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
