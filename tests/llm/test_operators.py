@@ -237,6 +237,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert minhash.duplicate_groups(table.limit(0)).count() == 0
 
 
+def test_a_text_stays_when_another_of_its_key_is_a_duplicate(spark):
+    a, b = _sentence("en", 1), _sentence("fr", 2)
+    table = spark.createDataFrame([(1, a), (2, a), (2, b)], "doc_id long, text string")
+    assert sorted(map(tuple, minhash.keep_one_of_each(table).collect())) == [(1, a), (2, b)]
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     keys = minhash.mix(np.arange(1, 200, dtype=np.uint64))

@@ -230,13 +230,8 @@ def near_links(texts: DataFrame) -> DataFrame:
             return tested.where("same").select("a", "b")
 
 
-def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``key``, ``text_id`` (smallest key with the same text),
-    ``group_id`` (smallest key reachable over near-duplicates) and ``kept``.
-
-    Documents without words, or without a key, are alone in their group. Rows that
-    repeat a key and its text get the same answer each. Other columns are ignored.
-    """
+def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The answer of :func:`duplicate_groups` with the key named ``key`` and the text's ``digest``."""
     wordy = F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("key").isNotNull()
     digest = F.when(wordy, F.md5(F.col("text").cast("binary"))).otherwise(F.coalesce(F.col("key").cast("string"), F.lit("")))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
@@ -250,19 +245,30 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     smallest = names.groupBy("component").agg(F.min("key").alias("group_id"))
     named = names.join(smallest, "component").select("digest", F.col("key").alias("text_id"), "group_id")
     out = hashed.join(named, "digest", "left").select(
-        "key", F.coalesce("text_id", "key").alias("text_id"), F.coalesce("group_id", "key").alias("group_id"))
-    return out.withColumn("kept", F.coalesce(F.col("key") == F.col("group_id"), F.lit(True))).withColumnRenamed("key", key)
+        "key", "digest", F.coalesce("text_id", "key").alias("text_id"), F.coalesce("group_id", "key").alias("group_id"))
+    return out.withColumn("kept", F.coalesce(F.col("key") == F.col("group_id"), F.lit(True)))
+
+
+def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per document: ``key``, ``text_id`` (smallest key with the same text),
+    ``group_id`` (smallest key reachable over near-duplicates) and ``kept``.
+
+    Documents without words, or without a key, are alone in their group. Rows that
+    repeat a key and its text get the same answer each. Other columns are ignored.
+    """
+    return _grouped(docs, key, text).drop("digest").withColumnRenamed("key", key)
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that have a near-duplicate under a smaller key, all columns kept.
 
-    Of rows that repeat the smallest key of a group, one stays.
+    Of rows that repeat the smallest key of a group, one stays. Rows that share a key
+    but not the text are judged each.
     """
-    name = free_name(docs, "gone")
-    groups = duplicate_groups(docs, key, text)
-    gone = groups.where(~F.col("kept")).select(F.col(key).alias(name)).distinct()
-    return docs.join(gone, F.col(key) == F.col(name), "left_anti").dropDuplicates([key, text])
+    name, digest = free_name(docs, "gone"), free_name(docs, "gone_digest")
+    gone = _grouped(docs, key, text).where(~F.col("kept")).select(F.col("key").alias(name), F.col("digest").alias(digest)).distinct()
+    same = (F.col(key) == F.col(name)) & (F.md5(F.col(text).cast("binary")) == F.col(digest))
+    return docs.join(gone, same, "left_anti").dropDuplicates([key, text])
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
