@@ -6,11 +6,11 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import compare
-from wattline.plans import area_load, events, meters
+from wattline.plans import area_load, cleaned_load, events, meters
 from wattline.plans.reference_sql import reference_sql
 
 SQL = reference_sql()
-JOBS = {n: getattr(m, n) for m in (area_load, meters, events) for n in SQL if hasattr(m, n)}
+JOBS = {n: getattr(m, n) for m in (area_load, meters, cleaned_load, events) for n in SQL if hasattr(m, n)}
 
 
 def test_every_statement_has_a_query():
