@@ -42,12 +42,12 @@ def tree_walk_expression(spark: SparkSession, model_path: str, inputs: list[Colu
 def score_with_tree_walk(spark: SparkSession, features: DataFrame, model_path: str,
                          keys: tuple[str, ...] = ("load_id", "area", "ts")) -> DataFrame:
     """Score feature rows with the compiled tree walk (per-area statistics from the rows)."""
-    rows = fc.with_hourly_change(standardize_columns(features.where(complete_flag())))
+    rows = fc.with_hourly_change(standardize_columns(features))
     g = Window.partitionBy("area")
     rows = rows.select(
         "*",
         (F.sum(F.col("mw").cast("decimal(38,6)")).over(g).cast("double") / F.count("mw").over(g)).alias("mean_mw"),
         fc.load_scale().over(g).alias("scale_mw"),
-    )
+    ).where(complete_flag())
     pred = tree_walk_expression(spark, f"{model_path}/model", [F.col(c) for c in fc.Z_FEATURES])
     return rows.select(*keys, fc._from_target(pred, fc._anchor(), F.col("scale_mw")).alias("prediction"))

@@ -162,26 +162,15 @@ def split_time(readings: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> Column:
     return F.timestamp_micros(F.lit((latest or 0) - holdout_days * 86_400_000_000))
 
 
-def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
-              holdout_days: int = HOLDOUT_DAYS, max_iter: int = 30, max_depth: int = 5,
-              step_size: float = 0.2, seed: int = SEED,
-              loss: str = "squared", min_rows: int = 100) -> tuple[TrainedModel, DataFrame]:
-    """Train a next-hour GBT over every area's full history; return it and a report.
+def training_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Model rows of all usable ``raw`` rows, and the medians and moments of those marked ``_train``.
 
-    Rows later than the latest time minus ``holdout_days`` are held out.
-    Medians and moments come from training rows only, and all other rows with
-    every feature and a label train.  A leaf needs ``min_rows`` of them, so the few
-    hours after a spike cannot set a correction for others.  The report has one row: ``n_train, n_test,
-    rmse_model, rmse_persistence`` on the holdout, persistence being the row's
-    own load (rows without one do not count there).
+    ``raw`` has features before imputation, ``label`` and ``_train``.  Rows that lack a
+    label, or a feature after imputation, are not used.
     """
-    split = split_time(readings, holdout_days)
-    raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
-    raw = raw.withColumn("_train", F.col("ts") <= split)
-    train_raw = raw.where("_train")
     # The per-area statistics are written once (reliable checkpoints), so the
     # model rows and the saved copies read them instead of recomputing them.
-    medians = feature_medians(train_raw).where(
+    medians = feature_medians(raw.where("_train")).where(
         F.col(f"median_{MEDIAN_FILLED[0]}").isNotNull()).checkpoint(eager=True)
     filled = fill_with_medians(fill_from_current(raw.join(medians, "area")))
     usable = filled.where(complete_flag() & F.col("label").isNotNull())
@@ -192,25 +181,54 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
         "area",
     ).checkpoint(eager=True)
     prepared = prepare_for_model(usable, moments).withColumn(
-        "target", _target(F.col("label"), _anchor(), F.col("scale_mw"))
-    ).cache()
+        "target", _target(F.col("label"), _anchor(), F.col("scale_mw")))
+    return prepared, medians, moments
+
+
+def fit_trees(rows: DataFrame, max_iter: int, max_depth: int, step_size: float, seed: int = SEED,
+              loss: str = "squared", min_rows: int = 100) -> GBTRegressionModel:
+    """Fit boosted trees to the ``features`` and ``target`` of model rows."""
     gbt = GBTRegressor(featuresCol="features", labelCol="target", predictionCol="z_prediction",
                        maxIter=max_iter, maxDepth=max_depth, stepSize=step_size, seed=seed,
                        lossType=loss, minInstancesPerNode=min_rows)
-    model = gbt.fit(prepared.where("_train"))
+    return gbt.fit(rows)
+
+
+def error_report(model: GBTRegressionModel, prepared: DataFrame) -> DataFrame:
+    """``n_train, n_test, rmse_model, rmse_persistence``: errors on the rows not marked ``_train``."""
     scored = model.transform(prepared).withColumn(
-        "prediction", _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw"))
-    )
+        "prediction", _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw")))
     test = ~F.col("_train")
-    report = scored.agg(
+    return scored.agg(
         F.count(F.when(F.col("_train"), 1)).alias("n_train"),
         F.count(F.when(test, 1)).alias("n_test"),
         F.sqrt(F.avg(F.when(test, (F.col("prediction") - F.col("label")) ** 2))).alias("rmse_model"),
         F.sqrt(F.avg(F.when(test, (F.col("mw") - F.col("label")) ** 2))).alias("rmse_persistence"),
-    ).checkpoint(eager=True)
+    )
+
+
+def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
+              holdout_days: int = HOLDOUT_DAYS, max_iter: int = 30, max_depth: int = 5,
+              step_size: float = 0.2, seed: int = SEED,
+              loss: str = "squared", min_rows: int = 100) -> tuple[TrainedModel, DataFrame]:
+    """Train a next-hour GBT over every area's full history; return it and a report.
+
+    Rows later than the latest time minus ``holdout_days`` are held out.
+    Medians and moments come from training rows only, and all other rows with
+    every feature and a label train.  A leaf needs ``min_rows`` of them, so the few
+    hours after a spike cannot set a correction for others.  The report has one row: ``n_train, n_test,
+    rmse_model, rmse_persistence`` on the holdout, persistence being the row's
+    own load (rows without one do not count there).
+    """
+    split = split_time(readings, holdout_days)
+    raw = with_next_hour_label(raw_features(readings, oldest_first), oldest_first)
+    prepared, medians, moments = training_rows(raw.withColumn("_train", F.col("ts") <= split))
+    prepared = prepared.cache()
+    model = fit_trees(prepared.where("_train"), max_iter=max_iter, max_depth=max_depth, step_size=step_size, seed=seed,
+                      loss=loss, min_rows=min_rows)
+    report = error_report(model, prepared).checkpoint(eager=True)
     prepared.unpersist()
-    trained = TrainedModel(model, medians.drop(*[c for c in medians.columns if c.startswith("_")]), moments)
-    return trained, report
+    return TrainedModel(model, medians, moments), report
 
 
 # ---------------------------------------------------------------- scoring
@@ -218,20 +236,19 @@ def train_gbt(readings: DataFrame, oldest_first: Sequence[Column] | None = None,
 def score_saved_model(features: DataFrame, model: GBTRegressionModel,
                       keys: Sequence[str] = ("load_id", "area", "ts"),
                       moments: DataFrame | None = None) -> DataFrame:
-    """Score feature rows; statistics per area from ``moments`` or from the rows themselves.
+    """Score feature rows; statistics per area from ``moments`` or from all the rows themselves.
 
-    Rows with a missing feature are skipped.
+    Rows with a missing feature are skipped, but what they have counts in the statistics.
     """
-    rows = features.where(complete_flag())
     if moments is None:
         g = Window.partitionBy("area")
-        rows = with_hourly_change(standardize_columns(rows)).select(
+        rows = with_hourly_change(standardize_columns(features)).select(
             "*",
             (F.sum(F.col("mw").cast("decimal(38,6)")).over(g).cast("double") / F.count("mw").over(g)).alias("mean_mw"),
             load_scale().over(g).alias("scale_mw"),
-        ).withColumn("features", to_vector(F.array(*[F.col(c) for c in Z_FEATURES])))
+        ).where(complete_flag()).withColumn("features", to_vector(F.array(*[F.col(c) for c in Z_FEATURES])))
     else:
-        rows = prepare_for_model(rows, moments)
+        rows = prepare_for_model(features.where(complete_flag()), moments)
     scored = model.transform(rows)
     return scored.select(*keys, _from_target(F.col("z_prediction"), _anchor(), F.col("scale_mw")).alias("prediction"))
 
