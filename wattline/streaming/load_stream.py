@@ -18,19 +18,20 @@ from wattline.sources.load_table import AREA_LOAD_SCHEMA, canonical_readings
 STATE_COLUMNS = ("load_id", "area", "ts", "mw")
 
 
-def _version_path(root: str, batch_id: int) -> str:
+def version_path(root: str, batch_id: int) -> str:
+    """Where the state after a micro-batch is kept."""
     return f"{root}/state/v={batch_id:012d}"
 
 
-def _latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    # The newest completed state version older than ``before`` (all when None).
+def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """The newest completed state version older than ``before`` (of all when None)."""
     done = []
     for name in list_children(spark, f"{root}/state"):
         if name.startswith("v=") and path_exists(spark, f"{root}/state/{name}/_SUCCESS"):
             b = int(name[2:])
             if before is None or b < before:
                 done.append(b)
-    return _version_path(root, max(done)) if done else None
+    return version_path(root, max(done)) if done else None
 
 
 def trailing_demand_stream(spark: SparkSession, landing: str, root: str,
@@ -48,16 +49,16 @@ def trailing_demand_stream(spark: SparkSession, landing: str, root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new_rows = canonical_readings(batch).select(*STATE_COLUMNS)
-        previous = _latest_version(session, root, batch_id)
+        previous = latest_version(session, root, batch_id)
         rows = new_rows if previous is None else session.read.parquet(previous).unionByName(new_rows)
         trailing_hours(rows, hours).select(*STATE_COLUMNS).write.mode("overwrite").parquet(
-            _version_path(root, batch_id))
+            version_path(root, batch_id))
 
     q = (stream.writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/_checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    latest = _latest_version(spark, root)
+    latest = latest_version(spark, root)
     if latest is None:
         return spark.createDataFrame([], "load_id bigint, area string, time timestamp, MW double")
     return project_series(spark.read.parquet(latest))
