@@ -24,6 +24,7 @@ from wattline.functions import (
     week_of_year as week_of_year_expr,
 )
 from wattline.functions.times import region_zone_ids
+from wattline.operators import duration
 from wattline.operators import features as feat
 from wattline.operators import forecast as fc
 from wattline.operators import quality
@@ -399,3 +400,14 @@ def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the hour after each area's newest reading with the saved model."""
     trained = fc.TrainedModel.load(spark, trained_model_dir(spark, data_dir))
     return fc.next_hour_forecast(readings(spark, data_dir), trained)
+
+
+# ------------------------------------------------------------------ load duration
+
+def load_duration_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a summary per area and day; return each month's curve, made from the summaries alone."""
+    out = run_dir(spark, "daily_load_summaries")
+    duration.daily_summaries(regularize_area_load(spark, data_dir)).write.parquet(out)
+    summaries = spark.read.schema(duration.SUMMARY_SCHEMA).parquet(out)
+    curves = duration.duration_curves(summaries, F.trunc("day", "month"))
+    return curves.withColumnRenamed("period", "month")
