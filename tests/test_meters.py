@@ -1,12 +1,13 @@
 import datetime as dt
 import itertools
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from wattline.operators import meter_load
-from wattline.operators.incremental import current_table, hourly_table, refresh_hourly, upsert_readings
+from wattline.operators.incremental import StoredDays, current_table, gap_free_hours, hourly_table, refresh_hourly, stage_readings, upsert_readings
 from wattline.plans import meters
 from wattline.sources.meter_readings import METER_READINGS_SCHEMA, parse_readings, split_readings
 
@@ -71,21 +72,68 @@ def test_upsert_is_order_free_and_idempotent(spark):
     for order in list(itertools.permutations(range(3)))[:3]:
         path = tempfile.mkdtemp(prefix="wattline-upsert-", dir="/tmp") + "/t"
         for i in order:
-            upsert_readings(spark, path, typed.where(F.col("reading_id").isin(batches[i])))
-        upsert_readings(spark, path, typed.where(F.col("reading_id").isin(batches[order[0]])))
-        assert _rows_of(current_table(spark, path).select(*meter_load.CURRENT_COLUMNS)) == expected
+            upsert_readings(current_table(spark, path), typed.where(F.col("reading_id").isin(batches[i])))
+        upsert_readings(current_table(spark, path), typed.where(F.col("reading_id").isin(batches[order[0]])))
+        assert _rows_of(current_table(spark, path).read().select(*meter_load.CURRENT_COLUMNS)) == expected
 
 
 def test_incremental_hourly_equals_one_pass(spark):
     typed = _typed(spark)
     expected = _rows_of(meter_load.hourly_area_load(meter_load.current_readings(typed)))
     root = tempfile.mkdtemp(prefix="wattline-incr-", dir="/tmp")
+    current, hourly = current_table(spark, f"{root}/cur"), hourly_table(spark, f"{root}/hourly")
     for lo, hi in [(0, 3), (3, 10), (10, 100)]:
         batch = typed.where((F.hour("received_at") >= lo) & (F.hour("received_at") < hi)
                             | (F.col("received_at") >= R0 + dt.timedelta(hours=24)) & F.lit(hi == 100))
-        days = upsert_readings(spark, f"{root}/cur", batch)
-        refresh_hourly(spark, f"{root}/cur", f"{root}/hourly", days)
-    assert _rows_of(hourly_table(spark, f"{root}/hourly")) == expected
+        staged = stage_readings(current, batch)
+        refresh_hourly(staged, hourly)
+        staged.commit()
+    assert _rows_of(gap_free_hours(hourly)) == expected
+
+
+@pytest.mark.parametrize("stop_at", range(1, 9))
+def test_a_stop_between_any_two_steps_loses_nothing(spark, monkeypatch, stop_at):
+    # A correction moves a reading to another area, so an hour of either area changes.
+    rows = ROWS + [(30, 10, "B-TAC", "2024-01-01T00:00:00-00:00", 8.0, 2, 70)]
+    folder, root = _meter_folder(spark, rows), tempfile.mkdtemp(prefix="wattline-stop-", dir="/tmp")
+    steps = []
+
+    def stopping(method):
+        def run(*args):
+            steps.append(method)
+            if len(steps) == 4 + stop_at:
+                raise RuntimeError("stopped")
+            return method(*args)
+        return run
+
+    # Four steps to a batch: readings and hours are each written, then switched to.
+    for name in ("write", "switch"):
+        monkeypatch.setattr(StoredDays, name, stopping(getattr(StoredDays, name)))
+    with pytest.raises(RuntimeError):
+        meters.incremental_hourly_area_load(spark, folder, n_batches=3, folder=root)
+    got = _rows_of(meters.incremental_hourly_area_load(spark, folder, n_batches=3, folder=root))
+    assert got == _rows_of(meters.hourly_area_load(spark, folder))
+
+
+def test_a_batch_sums_only_the_hours_it_touches(spark):
+    typed, root = _typed(spark), tempfile.mkdtemp(prefix="wattline-touched-", dir="/tmp")
+    current, hourly = current_table(spark, f"{root}/cur"), hourly_table(spark, f"{root}/hourly")
+    upsert_readings(current, typed.where("reading_id <> 2"))
+    staged = stage_readings(current, typed.where("reading_id = 2"))
+    assert [tuple(r) for r in staged.touched.collect()] == [("A-TAC", dt.datetime(2024, 1, 1))]
+    # A marked row of the same day shows that other hours are carried over, not summed again.
+    marked = spark.createDataFrame([("A-TAC", R0 + dt.timedelta(hours=3), -99.0, 7)], "area string, ts timestamp, mw double, n_meters long")
+    hourly.switch(hourly.write(marked), staged.days)
+    refresh_hourly(staged, hourly)
+    assert _rows_of(hourly.read()) == [("A-TAC", dt.datetime(2024, 1, 1), 4.0, 2), ("A-TAC", dt.datetime(2024, 1, 1, 3), -99.0, 7)]
+
+
+def test_replaced_versions_are_removed(spark):
+    root = tempfile.mkdtemp(prefix="wattline-versions-", dir="/tmp")
+    table = current_table(spark, root)
+    for _ in range(5):
+        upsert_readings(table, _typed(spark))
+    assert len(os.listdir(f"{root}/data")) == 2 and table.read().count() == 6
 
 
 def test_spike_report_matches_brute_force(spark):
@@ -187,7 +235,7 @@ def test_stopped_run_resumes_and_repeated_batches_change_nothing(spark, monkeypa
     monkeypatch.setattr(meters, "refresh_hourly", stop_in_second)
     with pytest.raises(RuntimeError):
         meters.incremental_hourly_area_load(spark, folder, folder=root)
-    # The second batch is applied again, after its readings were stored already.
+    # The second batch is applied again, after its readings were written already.
     got = _rows_of(meters.incremental_hourly_area_load(spark, folder, folder=root))
     assert got == _rows_of(meters.hourly_area_load(spark, folder))
     assert len(calls) == 5

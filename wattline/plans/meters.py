@@ -15,7 +15,7 @@ from wattline.operators import forecast as fc
 from wattline.operators import meter_load
 from wattline.operators import reports
 from wattline.operators import series
-from wattline.operators.incremental import current_table, hourly_table, refresh_hourly, upsert_readings
+from wattline.operators.incremental import current_table, gap_free_hours, hourly_table, refresh_hourly, stage_readings, upsert_readings
 from wattline.plans.storage import input_fingerprint, keyed_dir, path_exists, read_stored, run_dir
 from wattline.sources import meter_readings as mr
 
@@ -63,9 +63,9 @@ def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all readings into a fresh current table (by interval day); return it."""
-    out = run_dir(spark, "upsert_meter_readings")
-    upsert_readings(spark, out, typed_readings(spark, data_dir))
-    return current_table(spark, out)
+    table = current_table(spark, run_dir(spark, "upsert_meter_readings"))
+    upsert_readings(table, typed_readings(spark, data_dir))
+    return table.read()
 
 
 def hourly_area_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches: int = 4, folder: str | None = None) -> DataFrame:
     """Apply the readings in ``n_batches`` delivery-time batches to stored tables.
 
-    Each batch upserts the current readings and rewrites only the hourly days it
+    Each batch upserts the current readings and sums only the areas and hours it
     touches.  The times that part the batches (delivery-time quantiles) and the
     batches done are recorded in ``folder``, so a stopped run that is started again
     with the same folder goes on where it stopped.  By default the folder is new.
@@ -100,6 +100,7 @@ def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches:
         inner = seconds.approxQuantile("s", [i / n_batches for i in range(1, n_batches)], 0.001)
         spark.createDataFrame([(i, int(s)) for i, s in enumerate(inner)], "i int, s long").write.mode("overwrite").parquet(edges_path)
     edges = [r["s"] for r in spark.read.schema("i int, s long").parquet(edges_path).orderBy("i").collect()]
+    current, hourly = current_table(spark, f"{root}/current"), hourly_table(spark, f"{root}/hourly")
     for i, (after, until) in enumerate(zip([None, *edges], [*edges, None])):
         marker = f"{root}/_progress/batch={i}"
         if path_exists(spark, f"{marker}/_SUCCESS"):
@@ -110,10 +111,11 @@ def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches:
             batch = batch.where(F.col("received_at") > F.timestamp_seconds(F.lit(after)))
         if until is not None:
             batch = batch.where(F.col("received_at") <= F.timestamp_seconds(F.lit(until)))
-        days = upsert_readings(spark, f"{root}/current", batch)
-        refresh_hourly(spark, f"{root}/current", f"{root}/hourly", days)
+        if staged := stage_readings(current, batch):
+            refresh_hourly(staged, hourly)
+            staged.commit()
         spark.createDataFrame([(i,)], "batch int").write.mode("overwrite").parquet(marker)
-    return hourly_table(spark, f"{root}/hourly")
+    return gap_free_hours(hourly)
 
 
 def _hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,9 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     # Columns that the folders are named after aren't part of the table.
     return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
