@@ -208,17 +208,19 @@ def test_short_shared_passages_go_whole_in_any_surroundings(spark):
     assert {r.row.doc_id: r.row.text for r in line_chunks.remove_shared_chunks(table).collect()} == left
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [minhash._BLOCK, 2500])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(minhash, "_BLOCK", block)
     rng = random.Random(4)
     texts = {}
     for family in range(6):
         words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
         for copy in range(12):
             changed = list(words)
-            for at in rng.sample(range(200), rng.choice([0, 1, 2, 12])):
+            for at in rng.sample(range(200), rng.choice([0, 1, 2, 4, 4, 12])):
                 changed[at] = f"x{rng.randrange(10**6)}"
             texts[len(texts)] = " ".join(changed)
-    texts |= {100: None, 101: "", 102: "two words", 103: "two words", 104: "a b c d e " * 300}
+    texts |= {100: None, 101: "", 102: "two words", 103: "two words", 104: "a b c d e " * 300, 105: "a b c d e " * 280, 106: "a b c d e " * 30_000, 107: "a b c d e " * 29_000}
 
     def bag(text):
         words = (text or "").split()

@@ -11,7 +11,7 @@ multiset overlap decides.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,10 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 # 20 bands of 4 registers miss a pair of similarity 0.8 once in 38,000 cases.
 BANDS, ROWS = 20, 4
-# Of 80 registers, a pair of similarity 0.8 shares fewer than these once in 300 cases, one of 0.87 hardly ever.
-MIN_SHARED = 54
-# Members of a bucket that are compared at once, on either side.
-_BLOCK_ROWS = 2048
+# Members of a bucket that are compared at once hold so many shingles on either side; each member counts as _MEMBER more.
+_BLOCK, _MEMBER = 1_000_000, 500
+# Shingles of a block that are compared at once.
+_COLUMNS = 4096
 
 _U = np.uint64
 
@@ -119,19 +119,27 @@ def bag_minhash(keys: np.ndarray, counts: np.ndarray, size: int = BANDS * ROWS)
     return mark
 
 
-def overlap(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two multisets: shared over joint weight."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    both = int(np.minimum(a[1][i], b[1][j]).sum())
-    joint = int(a[1].sum() + b[1].sum()) - both
-    return both / joint if joint else 0.0
+def elements(text: str | None) -> np.ndarray:
+    """The shingles of a text as distinct numbers, ascending; each occurrence of a shingle has its own.
+
+    So the overlap of two multisets is that of two sets. The numbers have 32 bits: of two
+    texts of 10,000 words, one shingle in 400,000 is taken for one of the other by chance.
+    """
+    keys, counts = shingles(text)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.unique(mix(np.repeat(keys, counts) + nth.astype(_U) * _U(0xA0761D6478BD642F)).astype(np.uint32))
+
+
+def similarity(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of sets of sizes ``a`` and ``b``."""
+    return shared / np.maximum(a + b - shared, 1)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each text, half of every register and a hash of each band."""
+    """A hash of each band of each text's signature."""
     salt = mix(np.arange(1, BANDS + 1, dtype=_U))
     for batch in batches:
-        ids, marks, bands = [], [], []
+        ids, bands = [], []
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             bag = shingles(text.as_py())
             if len(bag[0]):
@@ -140,94 +148,98 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for r in range(ROWS):
                     band = mix(band + rows[:, r])
                 ids.append(key)
-                marks.append(rows.astype(np.uint32).tobytes())
                 bands.append(band.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(marks, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], names=["node", "marks", "bands"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], names=["node", "bands"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        same = []
-        for b, mine, theirs in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
-            if b not in known:
-                known = {b: shingles(theirs.as_py())}  # rows mostly come in runs of one partner
-            same.append(overlap(shingles(mine.as_py()), known[b]) >= MIN_SIMILARITY)
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.bool_())], names=["a", "b", "same"])
-
+        found = [elements(text.as_py()) for text in batch.column(1)]
+        sizes, held = pa.array([len(e) for e in found], pa.int64()), pa.array([e.tobytes() for e in found], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, held], names=["node", "size", "elements"])
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with ``same``: whether the texts' multisets overlap enough."""
-    mine = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("mine")), "a")
-    both = mine.join(texts.select(F.col("node").alias("b"), F.col("text").alias("theirs")), "b")
-    return both.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long, same boolean")
 
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        same = []
+        for mine, theirs in zip(batch.column(2), batch.column(3)):
+            a, b = (np.frombuffer(side.as_buffer(), np.uint32) for side in (mine, theirs))
+            same.append(bool(similarity(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b)) >= MIN_SIMILARITY))
+        yield batch.select([0, 1]).filter(pa.array(same, pa.bool_()))
 
-def _likely_partners(most: int) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
-    """Pairs of a node on the left with the ``most`` nodes of other groups on the right that share most registers with it."""
-
-    def registers(table: pa.Table) -> np.ndarray:
-        return np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
 
-    def find(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [np.empty((0, 2), np.int64)]
-        if len(left) and len(right):
-            theirs, nodes, groups = registers(right).T.copy(), right["node"].to_numpy(), right["g"].to_numpy()
-            for node, group, mine in zip(left["node"].to_pylist(), left["g"].to_pylist(), registers(left)):
-                shared = sum((column == x).astype(np.uint8) for column, x in zip(theirs, mine))
-                shared[groups == group] = 0
-                may = np.flatnonzero(shared >= MIN_SHARED)
-                chosen = nodes[may[np.lexsort((nodes[may], -shared[may].astype(int)))[:most]]]
-                found.append(np.stack((np.maximum(chosen, node), np.minimum(chosen, node)), 1))
-        a, b = np.concatenate(found).T
-        return pa.table({"a": a, "b": b})
+def _linked(key: tuple, block: pa.Table) -> pa.Table:
+    """Each member of a block that is linked in it, with the smallest member it reaches there.
 
-    return find
+    Members marked 1 are compared with those marked 2, and those marked 3 with all.
+    """
+    nodes, marks, sizes = (block[c].to_numpy() for c in ("node", "mark", "size"))
+    held = np.frombuffer(b"".join(block["elements"].to_pylist()), np.uint32)
+    member = np.repeat(np.arange(len(nodes)), sizes)
+    _, column, times = np.unique(held, return_inverse=True, return_counts=True)
+    # Only shingles that several members have can be shared.
+    place = np.cumsum(times > 1) - 1
+    common = times[column] > 1
+    member, column = member[common], place[column[common]]
+    order = np.argsort(column, kind="stable")
+    member, column = member[order], column[order]
+    left, right = np.flatnonzero(marks & 1), np.flatnonzero(marks & 2)
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(column, (start, start + _COLUMNS)))
+        holds = np.zeros((len(nodes), _COLUMNS), np.float32)
+        holds[member[part], column[part] - start] = 1
+        shared += holds[left] @ holds[right].T
+    i, j = np.nonzero(similarity(shared.astype(float), sizes[left][:, None], sizes[right]) >= MIN_SIMILARITY)
+    i, j = left[i], right[j]
+    reached = nodes.copy()
+    while True:
+        before = reached.copy()
+        np.minimum.at(reached, i, before[j])
+        np.minimum.at(reached, j, before[i])
+        if (reached == before).all():
+            break
+    moved = reached != nodes
+    return pa.table({"a": nodes[moved], "b": reached[moved]})
 
 
 def near_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that join all texts (``node`` long, ``text``) reachable over similar pairs.
 
-    Every member of a band's bucket is compared with the bucket's smallest member.
-    A member that differs from it, and that no link has joined to it since, is then
-    compared with the others of the bucket, those first that share most registers
-    with it: until a link joins them or all likely ones have been compared. So a
-    large group of alike texts costs a few comparisons a text, and none is cut off.
+    Every member of a band's bucket is compared with the bucket's smallest member. Where
+    that leaves members apart, those that are not with the smallest one are compared with
+    all others of the bucket, inside a task that holds their shingles. It returns one link
+    a member, not the pairs. Larger buckets are compared in blocks. So a large group of
+    alike texts costs a few comparisons a text, and no pair of a bucket is left out.
     """
-    signed = stored(texts.mapInArrow(_sign, "node long, marks binary, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(_sign, "node long, bands array<long>"), "signatures")
     buckets = signed.select("node", F.explode("bands").alias("band"))
     heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b", "n"), "buckets")
-    texts = stored(texts.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi"), "texts_in_buckets")
-    tested = stored(_verified(members.where("a <> b").select("a", "b").distinct(), texts), "pairs")
-    most = 4
-    while True:
-        groups = components(tested.where("same").select("a", "b"))
-        group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
-        grouped = members.join(group_of("a", "g"), "a", "left").join(group_of("b", "head"), "b", "left")
-        grouped = grouped.select("band", F.col("a").alias("node"), F.coalesce("g", "a").alias("g"), F.coalesce("head", "b").alias("head"), "n")
-        grouped = stored(grouped, "grouped_members")
-        odd = grouped.where("g <> head")
-        if odd.isEmpty():
-            return tested.where("same").select("a", "b")
-        # Buckets with such members, and in how many parts their two sides are compared.
-        parts = odd.groupBy("band").agg((F.count("*") / _BLOCK_ROWS + 1).cast("int").alias("q"), (F.max("n") / _BLOCK_ROWS + 1).cast("int").alias("m"))
-        sides = []
-        for rows, own, other in ((odd, "q", "m"), (grouped, "m", "q")):
-            spread = rows.join(parts, "band").join(signed.select("node", "marks"), "node")
-            spread = spread.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            # Both sides come from the same rows; new names keep their columns apart.
-            spread = spread.select("band", "own", "other", "node", "g", "marks").toDF("band", own, other, "node", "g", "marks")
-            sides.append(spread.groupBy("band", "q", "m"))
-        pairs = sides[0].cogroup(sides[1]).applyInArrow(_likely_partners(most), "a long, b long").distinct()
-        pairs = stored(pairs.join(tested, ["a", "b"], "left_anti"), "likely_pairs")
-        if not pairs.isEmpty():
-            tested = stored(tested.union(_verified(pairs, texts)), "pairs")
-            most *= 16
-        elif most < _BLOCK_ROWS:
-            most = _BLOCK_ROWS
-        else:
-            return tested.where("same").select("a", "b")
+    members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b"), "buckets")
+    held = texts.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+    held = stored(held.mapInArrow(_take_apart, "node long, size long, elements binary"), "shingles")
+    of = lambda node, name: held.select(F.col("node").alias(node), F.col("elements").alias(name))
+    pairs = members.where("a <> b").select("a", "b").distinct().join(of("a", "mine"), "a").join(of("b", "theirs"), "b")
+    stars = stored(pairs.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long"), "star_links")
+
+    groups = components(stars)
+    group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+    grouped = members.join(group_of("a", "g"), "a", "left").join(group_of("b", "head"), "b", "left")
+    apart = F.coalesce("g", "a") != F.coalesce("head", "b")
+    grouped = stored(grouped.select("band", F.col("a").alias("node"), apart.alias("apart")), "grouped_members")
+    weighed = grouped.join(held.select("node", (F.col("size") + _MEMBER).alias("weight")), "node")
+    blocks = lambda weight: (F.sum(weight) / _BLOCK + 1).cast("int")
+    parts = weighed.groupBy("band").agg(blocks(F.when(F.col("apart"), F.col("weight"))).alias("lefts"), blocks(F.col("weight")).alias("rights")).where("lefts is not null")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    cell = lambda left, right, mark: F.struct(left.alias("left"), right.alias("right"), mark.alias("mark"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    # A member that stands apart meets all blocks; in the one it lies in itself, it is on both sides.
+    asking = F.transform(every("rights"), lambda r: cell(own("lefts"), r, F.when(r == own("rights"), 3).otherwise(1)))
+    asked = F.transform(every("lefts"), lambda q: cell(q, own("rights"), F.lit(2)))
+    cells = F.when(F.col("apart"), F.concat(asking, F.filter(asked, lambda c: c["left"] != own("lefts")))).otherwise(asked)
+    sent = grouped.join(parts, "band").select("band", "node", F.explode(cells).alias("cell")).select("band", "cell.*", "node").join(held, "node")
+    links = sent.groupBy("band", "left", "right").applyInArrow(_linked, "a long, b long")
+    return stars.union(stored(links.distinct(), "block_links"))
 
 
 def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
