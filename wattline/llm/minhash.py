@@ -119,13 +119,12 @@ def bag_minhash(keys: np.ndarray, counts: np.ndarray, size: int = BANDS * ROWS)
     return mark
 
 
-def elements(text: str | None) -> np.ndarray:
-    """The shingles of a text as distinct numbers, ascending; each occurrence of a shingle has its own.
+def elements(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A multiset of shingles as distinct numbers, ascending; each occurrence of a shingle has its own.
 
     So the overlap of two multisets is that of two sets. The numbers have 32 bits: of two
     texts of 10,000 words, one shingle in 400,000 is taken for one of the other by chance.
     """
-    keys, counts = shingles(text)
     nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     return np.unique(mix(np.repeat(keys, counts) + nth.astype(_U) * _U(0xA0761D6478BD642F)).astype(np.uint32))
 
@@ -136,27 +135,24 @@ def similarity(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of each band of each text's signature."""
+    """Of each text, a hash of each band of its signature, and its elements; none if it has no words."""
     salt = mix(np.arange(1, BANDS + 1, dtype=_U))
     for batch in batches:
-        ids, bands = [], []
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        bands, sizes, held = [], [], []
+        for text in batch.column(1):
             bag = shingles(text.as_py())
+            band = salt[:0]
             if len(bag[0]):
                 rows = bag_minhash(*bag).reshape(BANDS, ROWS)
                 band = salt.copy()
                 for r in range(ROWS):
                     band = mix(band + rows[:, r])
-                ids.append(key)
-                bands.append(band.view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], names=["node", "bands"])
-
-
-def _take_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [elements(text.as_py()) for text in batch.column(1)]
-        sizes, held = pa.array([len(e) for e in found], pa.int64()), pa.array([e.tobytes() for e in found], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), sizes, held], names=["node", "size", "elements"])
+            parts = elements(*bag)
+            bands.append(band.view(np.int64))
+            sizes.append(len(parts))
+            held.append(parts.tobytes())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.int64()), pa.array(held, pa.binary())],
+                                         names=["id", "bands", "size", "elements"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,8 +199,8 @@ def _linked(key: tuple, block: pa.Table) -> pa.Table:
     return pa.table({"a": nodes[moved], "b": reached[moved]})
 
 
-def near_links(texts: DataFrame) -> DataFrame:
-    """Links (a, b) that join all texts (``node`` long, ``text``) reachable over similar pairs.
+def near_links(signed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) that join all ``nodes`` reachable over similar pairs; ``signed`` has what :func:`_sign` makes of each.
 
     Every member of a band's bucket is compared with the bucket's smallest member. Where
     that leaves members apart, those that are not with the smallest one are compared with
@@ -212,12 +208,13 @@ def near_links(texts: DataFrame) -> DataFrame:
     a member, not the pairs. Larger buckets are compared in blocks. So a large group of
     alike texts costs a few comparisons a text, and no pair of a bucket is left out.
     """
-    signed = stored(texts.mapInArrow(_sign, "node long, bands array<long>"), "signatures")
-    buckets = signed.select("node", F.explode("bands").alias("band"))
+    # The same text may have been signed several times under one node.
+    once = signed.select("node", "bands").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    buckets = once.select("node", F.explode("bands").alias("band"))
     heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b"), "buckets")
-    held = texts.join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
-    held = stored(held.mapInArrow(_take_apart, "node long, size long, elements binary"), "shingles")
+    held = signed.select("node", "size", "elements").join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+    held = stored(held.dropDuplicates(["node"]), "shingles")
     of = lambda node, name: held.select(F.col("node").alias(node), F.col("elements").alias(name))
     pairs = members.where("a <> b").select("a", "b").distinct().join(of("a", "mine"), "a").join(of("b", "theirs"), "b")
     stars = stored(pairs.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long"), "star_links")
@@ -247,13 +244,16 @@ def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     wordy = F.col("text").rlike(r"[^\x20\x09-\x0D]") & F.col("key").isNotNull()
     digest = F.when(wordy, F.md5(F.col("text").cast("binary"))).otherwise(F.coalesce(F.col("key").cast("string"), F.lit("")))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    hashed = stored(texts.select("key", digest.alias("digest"), wordy.alias("wordy")), "digests")
-    heads = hashed.where("wordy").groupBy("digest").agg(F.min("key").alias("key"))
+    texts = texts.select(F.struct("key", digest.alias("digest")).alias("id"), F.when(wordy, F.col("text")).otherwise(F.lit("")).alias("text"))
+    # The texts are read once; everything else works on what this leaves of them.
+    signed = stored(texts.mapInArrow(_sign, "id struct<key: long, digest: string>, bands array<long>, size long, elements binary"), "signatures")
+    signed = signed.select("id.*", F.xxhash64("id.key", "id.digest").alias("node"), "bands", "size", "elements")
+    hashed = signed.select("key", "digest")
     # One row per distinct text, under its smallest key.
-    once = texts.where(wordy).withColumn("digest", digest).join(heads, ["key", "digest"], "left_semi").dropDuplicates(["key", "digest"])
-    once = stored(once.select(F.xxhash64("key", "digest").alias("node"), "key", "digest", "text"), "distinct_texts")
-    found = components(near_links(once.select("node", "text")))
-    names = once.select("node", "key", "digest").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    once = signed.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"))
+    once = stored(once.select(F.xxhash64("key", "digest").alias("node"), "key", "digest"), "distinct_texts")
+    found = components(near_links(signed, once))
+    names = once.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = names.groupBy("component").agg(F.min("key").alias("group_id"))
     named = names.join(smallest, "component").select("digest", F.col("key").alias("text_id"), "group_id")
     out = hashed.join(named, "digest", "left").select(
