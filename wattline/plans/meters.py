@@ -15,6 +15,7 @@ from wattline.operators import forecast as fc
 from wattline.operators import meter_load
 from wattline.operators import reports
 from wattline.operators import series
+from wattline.operators.as_known import features_as_known
 from wattline.operators.incremental import current_table, gap_free_hours, hourly_table, refresh_hourly, stage_readings, upsert_readings
 from wattline.plans.storage import input_fingerprint, keyed_dir, path_exists, read_stored, run_dir
 from wattline.sources import meter_readings as mr
@@ -118,6 +119,13 @@ def incremental_hourly_area_load(spark: SparkSession, data_dir: str, n_batches:
     return gap_free_hours(hourly)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each area's load features as they were known when a forecast was due; return them."""
+    out = run_dir(spark, "point_in_time_features")
+    features_as_known(typed_readings(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_area_load(spark, data_dir).select("area", "ts", "mw")
 
