@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.functions.times import region_zone_ids
 from wattline.operators import areas as ar
 from wattline.operators import cleaning
+from wattline.operators.segments import daily_profiles, segment_profiles
 from wattline.plans.meters import current_readings
 from wattline.plans.storage import read_stored, run_dir
 from wattline.sources.registers import read_areas, read_meters
@@ -47,3 +48,11 @@ def coincident_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's part in the monthly peak of every area that holds it."""
     areas = _areas(spark, data_dir)
     return ar.coincident_peaks(clean_meter_readings(spark, data_dir), ar.member_names(areas), areas, region_zone_ids(spark))
+
+
+def meter_load_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group meters by the shape of their average day; the segments' centres are saved."""
+    profiles = daily_profiles(clean_meter_readings(spark, data_dir), _meters(spark, data_dir), _areas(spark, data_dir), region_zone_ids(spark)).checkpoint()
+    placed, centres = segment_profiles(profiles)
+    centres.write.parquet(run_dir(spark, "meter_load_segments"))
+    return placed
