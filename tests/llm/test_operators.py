@@ -166,6 +166,8 @@ def test_archives_give_pages_back_for_any_range(spark):
             assert (r.payload_bytes, r.payload_digest) == (len(body), warc.payload_digest(body))
             assert (r.record_type == "revisit") == (i in (3, 5)) and (i in (3, 5) or bytes(r.payload) == body)
         assert got["3"].refers_to == "urn:page:1" and got["5"].refers_to == "urn:page:2"
+    # Records in different ranges are read by different tasks, however small the table of ranges is.
+    assert warc.read_archives(archives, 50).select(F.spark_partition_id()).distinct().count() > 1
     path = archives.first().path.removeprefix("file:")
     with gzip.open(path) as f:
         assert f.read(8) == b"WARC/1.1"

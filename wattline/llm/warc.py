@@ -26,6 +26,8 @@ from wattline.plans.storage import run_dir
 _MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 1 << 20
 RANGE_BYTES = 32 << 20
+# With more ranges than this, a task reads several.
+_MOST_TASKS = 20_000
 _PAGE_ID = "urn:page:"
 
 
@@ -164,7 +166,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     are passed over.
     """
     ranges = archives.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("bytes", F.lit(1)) - 1, F.lit(range_bytes).cast("long"))).alias("start"))
-    ranges = ranges.repartition(F.col("path"), F.col("start"))
+    # The ranges are tiny rows that stand for much data, so their tasks are counted out here: Spark would join them to one.
+    ranges = ranges.repartition(max(1, min(ranges.count(), _MOST_TASKS)))
     fields = {"record_id": pa.string(), "record_type": pa.string(), "url": pa.string(), "refers_to": pa.string(),
               "payload_bytes": pa.int64(), "payload_digest": pa.string(), "payload": pa.binary()}
 
