@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -293,11 +294,40 @@ def test_model_beats_independent_words_and_sums_to_one(docs, none, texts):
 
     ids = language_model.IDS
     pairs = np.random.default_rng(6).integers(0, 3, (ids, ids)).astype(float)
-    table = language_model.smooth_counts(pairs, np.array([5]), np.ones((1, ids)))
+    table = language_model.smooth_counts(pairs, np.array([5]), np.ones((1, ids)), language_model.words_of(BYTE_LEVEL).begins)
     model = language_model.LanguageModel(language_model.Attention.fresh(), table)
     window = np.random.default_rng(7).integers(0, ids - 2, (1, 2 * language_model.BLOCK))
     every = [np.exp(model._log_next(window, np.full((1, language_model.BLOCK), i))) for i in range(ids)]
-    assert np.sum(every, 0) == pytest.approx(1, abs=1e-3)
+    every, begin = np.array(every).transpose(1, 0, 2, 3)
+    assert every.sum(0) == pytest.approx(1, abs=1e-3)
+    assert every[language_model.words_of(BYTE_LEVEL).begins].sum(0) == pytest.approx(begin[0], abs=1e-3)
+
+
+def test_next_words_have_probabilities_of_at_most_one_together():
+    reader, rng = language_model.words_of(BYTE_LEVEL), np.random.default_rng(8)
+    # Counts in which nearly all words are letters of which many begin longer words.
+    ids = np.concatenate([reader.read(" ".join(rng.choice(list("abcdef"), rng.integers(1, 4))))[1] for _ in range(3000)])
+    pairs = np.bincount(ids[:-1] * language_model.IDS + ids[1:], minlength=language_model.IDS**2).reshape(language_model.IDS, -1)
+    table = language_model.smooth_counts(pairs, np.array([5]), np.ones((1, language_model.IDS)), reader.begins)
+    model = language_model.LanguageModel(language_model.Attention.fresh(), table)
+    words = ["".join(w) for n in (1, 2, 3) for w in itertools.product("abcdef", repeat=n)]
+    total = 0
+    for word in ["", *words]:
+        _, encoded, starts = reader.read(f"b a {word}")
+        ends = np.arange(len(starts)) == len(starts) - 1
+        head, rest = model.log_words([encoded], starts, ends)
+        total += np.exp(head[2] + rest[2])
+    assert 0.8 < total <= 1 + 1e-3
+
+
+def test_scores_are_the_same_however_word_counts_reach_them(docs, monkeypatch):
+    def scores():
+        return {r.row.doc_id: (r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs, docs.where("doc_id < 30").coalesce(1), BYTE_LEVEL).collect()}
+
+    sent = scores()
+    monkeypatch.setattr(language_model, "FREQUENT", 30)
+    joined = scores()
+    assert all(joined[i] == pytest.approx(sent[i], rel=1e-6) for i in sent)
 
 
 def test_attention_trains_on_every_id_with_what_stands_before_it():

@@ -4,9 +4,10 @@ Texts are read as subword ids of a small byte-level vocabulary. Counts of ids
 after the two before them, over the whole training corpus, give a first
 probability of every next id. A self-attention layer then looks further back and
 shifts probability between classes of ids that occur in similar places, so that
-the language and the subject of a text count. A word's probability is the mean
-of what its ids get that way and of its frequency among the corpus's frequent
-words. All of it is a proper distribution: probabilities sum to 1.
+the language and the subject of a text count. That gives a word's first id; the rest
+of the word follows from how often the corpus has it among the words with that
+first id, or, for new words, from its spelling. All of it is a proper
+distribution: the probabilities of all words that may come next sum to 1 at most.
 
 The layer reads a text in overlapping windows of two blocks; each id is scored
 once, in the window where it lies in the second block.
@@ -36,15 +37,20 @@ VOCABULARY = 1024
 END, BEFORE = VOCABULARY, VOCABULARY + 1
 IDS = VOCABULARY + 2
 BLOCK = 16
+# The first half of the classes holds ids that begin a word, the other half those within words.
 CLASSES = 32
 WIDTH = 16
 # Each round trains on its share of the texts.
 ROUNDS = 2
 BATCH = 256
-# Words that make up more than one in so many are sent to all tasks; there are no more of them than this.
+# Words that make up more than one in so many are sent to all tasks, so there are no more of them than this; the others' counts are joined.
 FREQUENT = 1_000_000
+# Texts that are scored at once.
+SLICE = 256
 # So many of the most frequent pairs of ids have their own probabilities of the next id.
 CONTEXTS = 8192
+# How much more than a single id's counts those of a pair borrow from others; chosen on held-out texts.
+PAIR_BORROWS = 3
 
 
 class Words:
@@ -52,6 +58,7 @@ class Words:
 
     def __init__(self, tokenizer: str):
         model = encoder(tokenizer, VOCABULARY)
+        self.begins = np.array([model.model.decode_single_token_bytes(i)[:1] == b" " for i in range(VOCABULARY)] + [True, False])
         self.ids = Memo(lambda word: array("H", model.encode_piece(" " + word.decode("utf-8", "replace"))).tobytes())
         self.hashes = Memo(lambda word: xxhash.xxh64_digest(word))
 
@@ -132,22 +139,31 @@ def next_id_probabilities(pairs: np.ndarray) -> np.ndarray:
     return (pairs + followers * overall) / (pairs.sum(1, keepdims=True) + followers)
 
 
-def id_classes(probabilities: np.ndarray, pairs: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A class of each id; ids of one class follow similar ids (k-means on the strongest directions)."""
+def id_classes(pairs: np.ndarray, begins: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A class of each id; ids of one class follow similar ids (k-means on the strongest directions).
+
+    Ids that begin words (``begins``) and others are never in one class.
+    """
     before = np.sqrt(pairs / np.maximum(1, pairs.sum(0)))
     u, s, _ = np.linalg.svd(before.T - before.mean(1), full_matrices=False)
     points = u[:, :WIDTH] * s[:WIDTH]
-    rng = np.random.default_rng(seed)
-    centres = points[rng.choice(len(points), CLASSES, replace=False)]
-    for _ in range(20):
-        near = ((points[:, None] - centres) ** 2).sum(2).argmin(1)
-        centres = np.stack([points[near == c].mean(0) if (near == c).any() else centres[c] for c in range(CLASSES)])
-    return near
+    rng, half = np.random.default_rng(seed), CLASSES // 2
+    classes = np.empty(len(points), int)
+    for first, chosen in ((0, begins), (half, ~begins)):
+        some = points[chosen]
+        centres = some[rng.choice(len(some), half, replace=False)]
+        for _ in range(20):
+            near = ((some[:, None] - centres) ** 2).sum(2).argmin(1)
+            centres = np.stack([some[near == c].mean(0) if (near == c).any() else centres[c] for c in range(half)])
+        classes[chosen] = first + near
+    return classes
 
 
 # An id sees itself and what stands before it.
 _NOT_LATER = np.tri(BLOCK, 2 * BLOCK, BLOCK, dtype=np.float32)
 _ONES = np.ones(2 * BLOCK, np.float32)
+# Sums over the classes of ids that begin words, and over all.
+_BEGIN_OR_ANY = np.stack((np.arange(CLASSES) < CLASSES // 2, np.ones(CLASSES)), 1).astype(np.float32)
 
 
 @dataclass
@@ -213,22 +229,23 @@ class Counts:
     context: np.ndarray  # row, in the tables below, of each pair of ids
     prior: np.ndarray  # log probability of the classes in each context
     logs: np.ndarray  # log probability of the ids in each context
+    seen: np.ndarray  # how often each id occurs
 
     def contexts(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
         return self.context.take(before * IDS + last)
 
 
-def smooth_counts(pairs: np.ndarray, frequent: np.ndarray, following: np.ndarray) -> Counts:
-    """``pairs``: counts of the second id by the first; ``following``: counts of the next id after each ``frequent`` pair."""
+def smooth_counts(pairs: np.ndarray, frequent: np.ndarray, following: np.ndarray, begins: np.ndarray) -> Counts:
+    """``pairs``: counts of the second id by the first; ``following``: counts of the next id after each ``frequent`` pair; ``begins``: ids that begin words."""
     single = next_id_probabilities(pairs)
-    classes = id_classes(single, pairs)
-    followers = np.maximum(1, (following > 0).sum(1, keepdims=True))
+    classes = id_classes(pairs, begins)
+    followers = PAIR_BORROWS * np.maximum(1, (following > 0).sum(1, keepdims=True))
     double = (following + followers * single[frequent % IDS]) / (following.sum(1, keepdims=True) + followers)
     p = np.concatenate((single, double))
     context = np.tile(np.arange(IDS, dtype=np.int32), IDS)
     context[frequent] = IDS + np.arange(len(frequent), dtype=np.int32)
     prior = p @ np.eye(CLASSES)[classes]
-    return Counts(classes, context, np.log(np.maximum(prior, 1e-30)).astype(np.float32), np.log(p).astype(np.float32))
+    return Counts(classes, context, np.log(np.maximum(prior, 1e-30)).astype(np.float32), np.log(p).astype(np.float32), pairs.sum(0))
 
 
 def train_on(model: Attention, parts: Iterator[np.ndarray], counts: Counts, rate: float) -> tuple[Attention, int]:
@@ -292,8 +309,8 @@ class LanguageModel:
     attention: Attention
     counts: Counts
 
-    def log_probability(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log probability of every id but the first of texts, which begin and end with ``END``, all in one array."""
+    def log_probability(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of every id but the first of texts, which begin and end with ``END``, and of any word's beginning there."""
         # Every text is cut into blocks; its last one is filled up with END, which isn't scored.
         blocks = np.array([-(-(len(t) - 1) // BLOCK) for t in texts], int)
         first = np.concatenate(([0], np.cumsum(blocks)))
@@ -304,19 +321,31 @@ class LanguageModel:
             following[a:b].reshape(-1)[: len(t) - 1] = t[1:]
         before = np.concatenate((np.full((1, BLOCK), BEFORE, np.int32), ids[:-1]))
         before[first[:-1]] = BEFORE
-        found = np.empty(ids.shape, np.float32)
+        found, begin = np.empty((2, *ids.shape), np.float32)
         for at in range(0, len(ids), 128):
             windows = np.concatenate((before[at : at + 128], ids[at : at + 128]), 1)
-            found[at : at + 128] = self._log_next(windows, following[at : at + 128])
-        return found[following >= 0].astype(float)
-
-    def _log_next(self, windows: np.ndarray, following: np.ndarray) -> np.ndarray:
-        """Log probability of the id ``following`` each id of the windows' second block."""
+            found[at : at + 128], begin[at : at + 128] = self._log_next(windows, following[at : at + 128])
+        return found[following >= 0].astype(float), begin[following >= 0].astype(float)
+
+    def log_words(self, texts: list[np.ndarray], starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probability of each word's first id, given that a word begins there, and of the rest of the word by its spelling.
+
+        ``starts`` are the places of all words' first ids in :meth:`log_probability`.
+        ``ends`` tells which words are the ends of texts; these have no rest.
+        """
+        ids, begin = self.log_probability(texts)
+        # A word is over where the next one begins.
+        rest = np.add.reduceat(ids, starts) - ids[starts] + np.append(begin[starts[1:]], 0)
+        return ids[starts] - begin[starts], np.where(ends, 0, rest)
+
+    def _log_next(self, windows: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of the id ``following`` each id of the windows' second block, and of any id that begins a word."""
         contexts = self.counts.contexts(windows[:, BLOCK - 1 : -1], windows[:, BLOCK:])
         shift = self.attention.attend(windows)[0] @ self.attention.output
         own = np.take_along_axis(shift, self.counts.classes[following][..., None], 2)[..., 0]
         shift += self.counts.prior.take(contexts, 0)
-        return own - np.log(np.exp(shift, out=shift) @ np.ones(CLASSES, np.float32)) + self.counts.logs[contexts, following]
+        every = np.log(np.exp(shift, out=shift) @ _BEGIN_OR_ANY)
+        return own - every[..., 1] + self.counts.logs[contexts, following], every[..., 0] - every[..., 1]
 
 
 def train_model(gathered: DataFrame, texts: DataFrame, tokenizer: str) -> LanguageModel:
@@ -338,7 +367,7 @@ def train_model(gathered: DataFrame, texts: DataFrame, tokenizer: str) -> Langua
     chosen = triples.sparkSession.createDataFrame(pa.table({"context": frequent}))
     keys, n = counts_of(triples.join(chosen, "context", "left_semi"), F.col("triple"))
     following[np.searchsorted(frequent, keys // IDS), keys % IDS] = n
-    counts = smooth_counts(pairs.reshape(IDS, IDS), frequent, following)
+    counts = smooth_counts(pairs.reshape(IDS, IDS), frequent, following, words_of(tokenizer).begins)
     return LanguageModel(train_attention(texts, tokenizer, counts), counts)
 
 
@@ -364,42 +393,55 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str
     often_counts = np.append(often["c"].to_numpy(float), n_ends)
     shared = spark.sparkContext.broadcast((model, often["word"].to_numpy(np.int64), often_counts))
 
-    def run(texts: pa.Array) -> list[pa.Array]:
+    # The chance that the next word is one that the training texts have (Witten-Bell).
+    known_share = total / (total + distinct + 1)
+
+    def score(texts: pa.Array) -> list[pa.Array]:
         reader, (lm, frequent, seen) = words_of(tokenizer), shared.value
-        logs, shares = np.log10((seen + 0.5) / divisor), np.log(np.maximum(seen, 1e-30) / max(1, seen.sum()))
-        ids, places, starts, n, rare = [], [], [], [], []
-        first, padded = 0, np.append(frequent, 0)
+        logs, padded = np.log10((seen + 0.5) / divisor), np.append(frequent, 0)
+        ids, places, starts, n, hashes, first = [], [], [], [], [], 0
         for t in texts:
             words, encoded, begins = reader.read(t.as_py())
-            hashes = _hashes(words, reader.hashes)
-            at = np.searchsorted(frequent, hashes)
-            known = padded[at] == hashes
-            known &= at < len(frequent)
-            places.append(np.append(np.where(known, at, -1), len(frequent)))
-            rare.append(hashes[~known])
+            hashes.append(np.append(_hashes(words, reader.hashes), 0))
+            at = np.searchsorted(frequent, hashes[-1])
+            places.append(np.where((padded[at] == hashes[-1]) & (at < len(frequent)), at, -1))
+            places[-1][-1] = len(frequent)
             ids.append(encoded)
             starts.append(begins + first)
             first += len(encoded) - 1
             n.append(len(words) + 1)
-        if not n:
-            return [pa.array([], kind) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))]
-        places, begins = np.concatenate(places), np.concatenate(([0], np.cumsum(n)[:-1]))
-        spelled = np.add.reduceat(lm.log_probability(ids), np.concatenate(starts))
-        words = np.logaddexp(spelled, np.where(places >= 0, shares[places], -np.inf)) - np.log(2)
+        places, starts, begins = np.concatenate(places), np.concatenate(starts), np.concatenate(([0], np.cumsum(n)[:-1]))
+        is_rare = places < 0
+        head, rest = lm.log_words(ids, starts, places == len(frequent))
+        # What one occurrence of a word adds to its share among the words with its first id.
+        each = known_share / np.maximum(1, lm.counts.seen[np.concatenate([t[1:] for t in ids])[starts]])
+        rest += np.log(1 - known_share)
+        counted = np.log(np.maximum(np.where(is_rare, 0, seen[places]) * each, 1e-300))
+        whole = (head + np.where(is_rare, 0, np.logaddexp(rest, counted))) / np.log(10)
         per_text = lambda values: pa.array(np.add.reduceat(values, begins))
-        offsets = np.concatenate(([0], np.cumsum([len(r) for r in rare]))).astype(np.int32)
-        return [pa.array(n, pa.int64()), per_text(((places >= 0) & (seen[places] > 0)).astype(np.int64)), per_text(np.where(places >= 0, logs[places], 0)),
-                per_text(words / np.log(10)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare)))]
+        offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(is_rare.astype(np.int64), begins)))).astype(np.int32)
+        rare = pa.StructArray.from_arrays(
+            [pa.array(x[is_rare]) for x in (np.concatenate(hashes), rest / np.log(10), np.log10(each))], names=["word", "spelled", "each"])
+        return [pa.array(n, pa.int64()), per_text((~is_rare & (seen[places] > 0)).astype(np.int64)), per_text(np.where(is_rare, 0, logs[places])),
+                per_text(whole), pa.ListArray.from_arrays(pa.array(offsets), rare)]
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        parts = [score(texts.slice(at, SLICE)) for at in range(0, len(texts), SLICE)]
+        return [pa.concat_arrays(columns) for columns in zip(*parts)] if parts else [pa.array([], kind) for kind in kinds]
 
-    scored = map_texts(docs, text, carry, run, "n_tokens long, known long, base double, score double, rare array<bigint>")
+    rare_kind = pa.list_(pa.struct([("word", pa.int64()), ("spelled", pa.float64()), ("each", pa.float64())]))
+    kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_kind]
+    scored = map_texts(docs, text, carry, run, "n_tokens long, known long, base double, score double, rare array<struct<word: bigint, spelled: double, each: double>>")
     scored = stored(scored.withColumn("id", F.monotonically_increasing_id()), "scored")
     # Words that aren't frequent find their counts by a join.
-    rare = scored.select("id", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rare = scored.select("id", F.inline("rare")).join(counts, "word", "left")
     log = F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(divisor))
-    rare = rare.groupBy("id").agg(F.count("c").alias("rare_known"), F.sum(log).alias("rare_base"))
+    counted = F.coalesce(F.log10("c") + F.col("each"), F.lit(float("-inf")))
+    more, less = F.greatest("spelled", counted), F.least("spelled", counted)
+    rare = rare.groupBy("id").agg(F.count("c").alias("rare_known"), F.sum(log).alias("rare_base"), F.sum(more + F.log10(1 + F.pow(F.lit(10.0), less - more))).alias("rare_score"))
     return scored.drop("rare").join(rare, "id", "left").select(
         "row", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(int(total)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"), (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
