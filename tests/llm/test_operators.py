@@ -151,6 +151,16 @@ def test_vectors_equal_brute_force(spark):
     assert (found <= links.sum(1)).all() and found.sum() >= 0.98 * links.sum()
     assert np.mean([got[i].component_id == root[i] for i in range(len(x))]) > 0.98
     assert all(got[i].n_links == 0 and got[i].kept for i in range(302, 307))
+    # A second length has an index of its own; a third has only copies of one vector. Other columns may have any name.
+    more = {400 + i: p[:8] for i, p in enumerate(points[:40])} | {500: [1.0, 2.0]}
+    both = spark.createDataFrame([(i, p, "x", 1) for i, p in (dict(enumerate(points)) | more).items()], "vec_id long, embedding array<float>, id string, links int")
+    again = {r.vec_id: r for r in vectors.near_vectors(both).collect()}
+    assert all(again[i] == got[i] for i in range(306))
+    y = np.array([more[i] for i in range(400, 440)], float)
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    want = (y @ y.T >= 0.9).sum(1) - 1
+    assert want.sum() > 0 and sum(again[400 + i].n_links for i in range(40)) >= 0.95 * want.sum()
+    assert again[500].component_id == 306 and again[500].n_links == again[306].n_links == 1
     assert vectors.near_vectors(table.where("vec_id < 0")).count() == 0
 
 
@@ -173,6 +183,11 @@ def test_archives_give_pages_back_for_any_range(spark):
     with gzip.open(path) as f:
         assert f.read(8) == b"WARC/1.1"
     assert warc.read_archives(warc.write_archives(table.limit(0), folder)).count() == 0
+    # A page id may occur with two payloads, and rows may repeat; each row is a record.
+    rows = [(1, "u", "a"), (2, "u", "a"), (2, "u", "b"), (3, "u", "b"), (3, "u", "b")]
+    found = warc.read_archives(warc.write_archives(spark.createDataFrame(rows, table.schema), folder)).collect()
+    assert sorted((r.record_id[-1], (r.refers_to or "-")[-1], bytes(r.payload or b"")) for r in found) == [
+        ("1", "-", b"a"), ("2", "-", b"b"), ("2", "1", b""), ("3", "2", b""), ("3", "2", b"")]
 
 
 def test_shared_chunks_leave_only_their_first_copy(spark):

@@ -10,6 +10,7 @@ that may reach the wanted cosine are then compared exactly.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -121,20 +122,34 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     ``n_links`` counts the other rows with a cosine of ``min_cosine`` or more.
     ``component_id`` is the smallest key reachable over such links. Vectors that are
-    null, zero, of another length than most, or hold null or non-finite numbers link
-    with nothing. Equal vectors are indexed once and counted as often as they occur.
+    null, zero, or hold null or non-finite numbers link with nothing, and vectors of
+    different lengths don't link with each other; each length has its own index.
+    Equal vectors are indexed once and counted as often as they occur. Other
+    columns are ignored.
     """
     usable = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     rows = vectors.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))
     good = rows.where(F.coalesce(usable, F.lit(False)))
     once = stored(good.groupBy("vector").agg(F.min("key").alias("id"), F.count("*").alias("n")), "distinct_vectors")
-    size = once.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        none = F.lit(0).cast("long").alias("n_links")
-        return vectors.select(key, none, F.col(key).cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    once = once.where(F.size("vector") == size["size"])
+    sizes = once.groupBy(F.size("vector").alias("size")).count().collect()
+    found = [_links_of_length(once.where(F.size("vector") == r["size"]), r["count"], min_cosine) for r in sizes if r["count"] > 1]
+    if found:
+        found = functools.reduce(DataFrame.union, found)
+        links = found.groupBy("id").agg(F.sum("links").alias("links"))
+        groups = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
+        once = once.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    else:
+        once = once.withColumns({"links": F.lit(0), "component": F.col("id")})
+    named = once.select("vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+    alone = rows.where(~F.coalesce(usable, F.lit(False))).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
+    joined = good.join(named, "vector").select("key", "n_links", "component_id")
+    return joined.union(alone).select(F.col("key").alias(key), "n_links", "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def _links_of_length(once: DataFrame, count: int, min_cosine: float) -> DataFrame:
+    """Links between ``count`` different vectors of one length: ``id``, ``links`` and a smaller ``root`` that it reaches, in parts to be added up."""
     sample = once.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
-    index = Index.fit(_matrix(sample["vector"]), int(np.clip(2 * size["count"] ** 0.5, 1, 4096)))
+    index = Index.fit(_matrix(sample["vector"]), int(np.clip(2 * count**0.5, 1, 4096)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -182,15 +197,7 @@ def near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
 
     by = ["cell", "m", "q"]
     found = asking.groupBy(*by).cogroup(members.groupBy(*by)).applyInArrow(compare, "id long, links long, root long")
-    found = stored(found, "vector_links")
-    links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    groups = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
-    named = once.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "vector", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    alone = rows.where(~F.coalesce(usable, F.lit(False))).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
-    # Vectors of another length aren't in the index.
-    joined = good.join(named, "vector", "left").select("key", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "key").alias("component_id"))
-    return joined.union(alone).select(F.col("key").alias(key), "n_links", "component_id", F.coalesce(F.col("key") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return stored(found, "vector_links")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
