@@ -57,27 +57,28 @@ def _record(page_id: int | None, url: str | None, payload: bytes, first: int | N
     return b"WARC/1.1\r\n" + lines.encode("utf-8", "replace") + b"\r\n" + body + b"\r\n\r\n"
 
 
-def find_revisits(pages: DataFrame, key: str = "page_id", payload: str = "html", min_bytes: int = 0) -> DataFrame:
-    """Rows (``key``, ``first``) of the pages whose payload also belongs to a smaller key, the smallest being ``first``.
+def find_revisits(payloads: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Rows (``key``, ``digest``, ``first``) of the ``payloads`` (``key``, ``digest``, ``size``) that a smaller key also has, the smallest being ``first``.
 
     Payloads under ``min_bytes`` never count as equal. Only digests are compared across tasks.
     """
-    body = F.coalesce(F.col(payload), F.lit("")).cast("binary")
-    digests = pages.where(F.octet_length(body) >= min_bytes).select(key, F.sha2(body, 256).alias("digest"))
-    firsts = digests.groupBy("digest").agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return digests.join(firsts, "digest").where(F.col(key) > F.col("first")).select(key, "first").distinct()
+    digests = payloads.where(F.col("size") >= min_bytes).select("key", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return digests.join(firsts, "digest").where(F.col("key") > F.col("first")).distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html", min_bytes: int = 0) -> DataFrame:
     """Writes a record for each page into archives in ``folder`` and returns them: ``path``, ``bytes``.
 
-    A null payload is an empty one. Rows that repeat a key are a record each.
+    A null payload is an empty one. Rows that repeat a key are a record each, whether
+    their payloads are equal or not.
     Every task writes one archive under a new name, and the returned table has only
     those of tasks that ended well, so repeated tasks do no harm.
     """
-    revisits = find_revisits(pages, key, payload, min_bytes)
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"), F.coalesce(F.col(payload), F.lit("")).alias("payload"))
-    rows = rows.join(revisits.withColumnRenamed(key, "key"), "key", "left").select("key", "url", "payload", "first")
+    rows = rows.withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256))
+    revisits = find_revisits(rows.select("key", "digest", F.octet_length("payload").alias("size")), min_bytes)
+    rows = rows.join(revisits, ["key", "digest"], "left").select("key", "url", "payload", "first")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
