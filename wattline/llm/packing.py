@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.llm.byte_tokens import encoder
-from wattline.llm.tables import read_table, stored
+from wattline.llm.tables import free_name, read_table, stored
 from wattline.llm.texts import map_texts
 
 CAPACITY = 2048
@@ -138,14 +138,14 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
 
     # A frequent length is numbered in many groups; their sizes give each group's first rank.
     groups = F.element_at(F.array(*[F.lit(int(n) // _GROUP_ROWS + 1) for n in counts]), F.col("length").cast("int") + 1)
-    keyed = pieces.withColumn("_group", F.pmod(F.xxhash64(*order), groups))
-    sizes = keyed.groupBy("length", "_group").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1))
-    firsts = sizes.select("length", "_group", F.coalesce(before, F.lit(0)).alias("_first"))
-    nth = F.row_number().over(Window.partitionBy("length", "_group").orderBy(*order)) - 1
-    ranked = keyed.withColumn("_nth", nth).join(firsts, ["length", "_group"])
-    placed = ranked.withColumn("_place", place("length", F.col("_first") + F.col("_nth")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    group, first, nth, at = (free_name(pieces, name) for name in ("group", "first", "nth", "place"))
+    keyed = pieces.withColumn(group, F.pmod(F.xxhash64(*order), groups))
+    sizes = keyed.groupBy("length", group).count()
+    before = F.sum("count").over(Window.partitionBy("length").orderBy(group).rowsBetween(Window.unboundedPreceding, -1))
+    firsts = sizes.select("length", group, F.coalesce(before, F.lit(0)).alias(first))
+    ranked = keyed.withColumn(nth, F.row_number().over(Window.partitionBy("length", group).orderBy(*order)) - 1).join(firsts, ["length", group])
+    placed = ranked.withColumn(at, place("length", F.col(first) + F.col(nth)))
+    return placed.select(*pieces.columns, f"{at}.sequence_id", f"{at}.offset")
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, text: str = "text", key: str = "doc_id") -> DataFrame:
