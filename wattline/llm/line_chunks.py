@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from wattline.llm.tables import read_table, stored
+from wattline.llm.tables import passing_tables, read_table, stored
 
 # A line of more words than this is a passage by itself.
 LONG_LINE = 50
@@ -80,20 +80,21 @@ def remove_shared_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text
             yield pa.RecordBatch.from_arrays([pa.array(h, pa.int64()), pa.array(k, batch.schema[0].type), pa.array(s, pa.int32())], names=["h", "key", "start"])
 
     kind = StructType([StructField("h", LongType()), rows.schema["key"], *StructType.fromDDL("start int")])
-    chunks = stored(rows.where("key is not null and text is not null").select("key", "text").mapInArrow(find, kind), "chunks")
-    firsts = chunks.groupBy("h").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
-    shared = chunks.join(firsts.where("first <> last"), "h").select("h", "key", "start", (F.struct("key", "start") == F.col("first")).alias("first"))
-
-    def marked(found: DataFrame) -> DataFrame:
-        marks = found.groupBy("key").agg(F.collect_list(F.struct("h", "start", "first")).alias("marks"))
-        return stored(rows.join(marks, "key", "left"), "marked")
-
-    out = marked(shared)
-    bodies = out.where("marks is not null").select("text", "marks").mapInArrow(lambda b: _bodies(b, hash_bits), "h long, body string")
-    # All chunks of a hash have the same bytes if the smallest and the largest are equal.
-    differ = stored(bodies.groupBy("h").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("h"), "differing")
-    if not differ.isEmpty():
-        out = marked(shared.join(differ, "h", "left_anti"))
+    with passing_tables(docs.sparkSession) as store:
+        chunks = store(rows.where("key is not null and text is not null").select("key", "text").mapInArrow(find, kind), "chunks")
+        firsts = chunks.groupBy("h").agg(F.min(F.struct("key", "start")).alias("first"), F.max(F.struct("key", "start")).alias("last"))
+        shared = chunks.join(firsts.where("first <> last"), "h").select("h", "key", "start", (F.struct("key", "start") == F.col("first")).alias("first"))
+
+        def marked(found: DataFrame) -> DataFrame:
+            marks = found.groupBy("key").agg(F.collect_list(F.struct("h", "start", "first")).alias("marks"))
+            return stored(rows.join(marks, "key", "left"), "marked")
+
+        out = marked(shared)
+        bodies = out.where("marks is not null").select("text", "marks").mapInArrow(lambda b: _bodies(b, hash_bits), "h long, body string")
+        # All chunks of a hash have the same bytes if the smallest and the largest are equal.
+        differ = store(bodies.groupBy("h").agg(F.min("body").alias("a"), F.max("body").alias("b")).where("a <> b").select("h"), "differing")
+        if not differ.isEmpty():
+            out = marked(shared.join(differ, "h", "left_anti"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.graph import components
-from wattline.llm.tables import free_name, read_table, stored
+from wattline.llm.tables import free_name, passing_tables, read_table, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -208,35 +208,36 @@ def near_links(signed: DataFrame, nodes: DataFrame) -> DataFrame:
     a member, not the pairs. Larger buckets are compared in blocks. So a large group of
     alike texts costs a few comparisons a text, and no pair of a bucket is left out.
     """
-    # The same text may have been signed several times under one node.
-    once = signed.select("node", "bands").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    buckets = once.select("node", F.explode("bands").alias("band"))
-    heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b"), "buckets")
-    held = signed.select("node", "size", "elements").join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
-    held = stored(held.dropDuplicates(["node"]), "shingles")
-    of = lambda node, name: held.select(F.col("node").alias(node), F.col("elements").alias(name))
-    pairs = members.where("a <> b").select("a", "b").distinct().join(of("a", "mine"), "a").join(of("b", "theirs"), "b")
-    stars = stored(pairs.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long"), "star_links")
-
-    groups = components(stars)
-    group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
-    grouped = members.join(group_of("a", "g"), "a", "left").join(group_of("b", "head"), "b", "left")
-    apart = F.coalesce("g", "a") != F.coalesce("head", "b")
-    grouped = stored(grouped.select("band", F.col("a").alias("node"), apart.alias("apart")), "grouped_members")
-    weighed = grouped.join(held.select("node", (F.col("size") + _MEMBER).alias("weight")), "node")
-    blocks = lambda weight: (F.sum(weight) / _BLOCK + 1).cast("int")
-    parts = weighed.groupBy("band").agg(blocks(F.when(F.col("apart"), F.col("weight"))).alias("lefts"), blocks(F.col("weight")).alias("rights")).where("lefts is not null")
-    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    cell = lambda left, right, mark: F.struct(left.alias("left"), right.alias("right"), mark.alias("mark"))
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    # A member that stands apart meets all blocks; in the one it lies in itself, it is on both sides.
-    asking = F.transform(every("rights"), lambda r: cell(own("lefts"), r, F.when(r == own("rights"), 3).otherwise(1)))
-    asked = F.transform(every("lefts"), lambda q: cell(q, own("rights"), F.lit(2)))
-    cells = F.when(F.col("apart"), F.concat(asking, F.filter(asked, lambda c: c["left"] != own("lefts")))).otherwise(asked)
-    sent = grouped.join(parts, "band").select("band", "node", F.explode(cells).alias("cell")).select("band", "cell.*", "node").join(held, "node")
-    links = sent.groupBy("band", "left", "right").applyInArrow(_linked, "a long, b long")
-    return stars.union(stored(links.distinct(), "block_links"))
+    with passing_tables(signed.sparkSession) as store:
+        # The same text may have been signed several times under one node.
+        once = signed.select("node", "bands").join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
+        buckets = once.select("node", F.explode("bands").alias("band"))
+        heads = buckets.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
+        members = store(buckets.join(heads, "band").select("band", F.col("node").alias("a"), "b"), "buckets")
+        held = signed.select("node", "size", "elements").join(members.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+        held = store(held.dropDuplicates(["node"]), "shingles")
+        of = lambda node, name: held.select(F.col("node").alias(node), F.col("elements").alias(name))
+        pairs = members.where("a <> b").select("a", "b").distinct().join(of("a", "mine"), "a").join(of("b", "theirs"), "b")
+        stars = store(pairs.select("a", "b", "mine", "theirs").mapInArrow(_verify, "a long, b long"), "star_links")
+
+        groups = components(stars)
+        group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+        grouped = members.join(group_of("a", "g"), "a", "left").join(group_of("b", "head"), "b", "left")
+        apart = F.coalesce("g", "a") != F.coalesce("head", "b")
+        grouped = store(grouped.select("band", F.col("a").alias("node"), apart.alias("apart")), "grouped_members")
+        weighed = grouped.join(held.select("node", (F.col("size") + _MEMBER).alias("weight")), "node")
+        blocks = lambda weight: (F.sum(weight) / _BLOCK + 1).cast("int")
+        parts = weighed.groupBy("band").agg(blocks(F.when(F.col("apart"), F.col("weight"))).alias("lefts"), blocks(F.col("weight")).alias("rights")).where("lefts is not null")
+        own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+        cell = lambda left, right, mark: F.struct(left.alias("left"), right.alias("right"), mark.alias("mark"))
+        every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+        # A member that stands apart meets all blocks; in the one it lies in itself, it is on both sides.
+        asking = F.transform(every("rights"), lambda r: cell(own("lefts"), r, F.when(r == own("rights"), 3).otherwise(1)))
+        asked = F.transform(every("lefts"), lambda q: cell(q, own("rights"), F.lit(2)))
+        cells = F.when(F.col("apart"), F.concat(asking, F.filter(asked, lambda c: c["left"] != own("lefts")))).otherwise(asked)
+        sent = grouped.join(parts, "band").select("band", "node", F.explode(cells).alias("cell")).select("band", "cell.*", "node").join(held, "node")
+        links = sent.groupBy("band", "left", "right").applyInArrow(_linked, "a long, b long")
+        return stored(stars.union(links).distinct(), "near_links")
 
 
 def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -245,14 +246,16 @@ def _grouped(docs: DataFrame, key: str, text: str) -> DataFrame:
     digest = F.when(wordy, F.md5(F.col("text").cast("binary"))).otherwise(F.coalesce(F.col("key").cast("string"), F.lit("")))
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     texts = texts.select(F.struct("key", digest.alias("digest")).alias("id"), F.when(wordy, F.col("text")).otherwise(F.lit("")).alias("text"))
-    # The texts are read once; everything else works on what this leaves of them.
-    signed = stored(texts.mapInArrow(_sign, "id struct<key: long, digest: string>, bands array<long>, size long, elements binary"), "signatures")
-    signed = signed.select("id.*", F.xxhash64("id.key", "id.digest").alias("node"), "bands", "size", "elements")
-    hashed = signed.select("key", "digest")
-    # One row per distinct text, under its smallest key.
-    once = signed.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"))
-    once = stored(once.select(F.xxhash64("key", "digest").alias("node"), "key", "digest"), "distinct_texts")
-    found = components(near_links(signed, once))
+    with passing_tables(docs.sparkSession) as store:
+        # The texts are read once; everything else works on what this leaves of them.
+        signed = store(texts.mapInArrow(_sign, "id struct<key: long, digest: string>, bands array<long>, size long, elements binary"), "signatures")
+        signed = signed.select("id.*", F.xxhash64("id.key", "id.digest").alias("node"), "bands", "size", "elements")
+        hashed = stored(signed.select("key", "digest"), "digests")
+        # One row per distinct text, under its smallest key.
+        once = signed.where("size > 0").groupBy("digest").agg(F.min("key").alias("key"))
+        once = stored(once.select(F.xxhash64("key", "digest").alias("node"), "key", "digest"), "distinct_texts")
+        links = near_links(signed, once)
+    found = components(links)
     names = once.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = names.groupBy("component").agg(F.min("key").alias("group_id"))
     named = names.join(smallest, "component").select("digest", F.col("key").alias("text_id"), "group_id")
@@ -280,7 +283,13 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     name, digest = free_name(docs, "gone"), free_name(docs, "gone_digest")
     gone = _grouped(docs, key, text).where(~F.col("kept")).select(F.col("key").alias(name), F.col("digest").alias(digest)).distinct()
     same = (F.col(key) == F.col(name)) & (F.md5(F.col(text).cast("binary")) == F.col(digest))
-    return docs.join(gone, same, "left_anti").dropDuplicates([key, text])
+    kept = docs.join(gone, same, "left_anti")
+    # Only rows whose key repeats can be copies of each other; the others' texts aren't shuffled.
+    again = docs.groupBy(F.col(key).alias(name)).agg(F.count("*").alias(digest)).where(F.col(digest) > 1).select(name)
+    if again.isEmpty():
+        return kept
+    repeats = F.col(key).eqNullSafe(F.col(name))
+    return kept.join(again, repeats, "left_anti").union(kept.join(again, repeats, "left_semi").dropDuplicates([key, text]))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

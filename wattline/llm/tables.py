@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.plans.storage import run_dir
+from wattline.plans.storage import remove_own_folder, run_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,11 +21,33 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs a reread, not a recomputation.
     """
-    path = run_dir(df.sparkSession, job)
+    return _stored_at(df, run_dir(df.sparkSession, job))
+
+
+def _stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`stored` whose tables are removed at the end.
+
+    What is made of them must be written by then, with :func:`stored`.
+    """
+    folders = []
+
+    def store(df: DataFrame, job: str) -> DataFrame:
+        folders.append(run_dir(spark, job))
+        return _stored_at(df, folders[-1])
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or it with underscores appended until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
