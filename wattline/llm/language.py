@@ -25,6 +25,8 @@ PROFILE_SIZE = 300
 FEWEST = 20
 # Bits of one character in an n-gram's number; code points need 21.
 _BITS = 21
+# No letter has this number. It isn't 0, so that a letter after a blank differs from the letter alone.
+_BLANK = 1
 
 
 @functools.cache
@@ -38,15 +40,16 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[codes]
     if not letter.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    # Every run of other characters becomes one blank, coded 0, which also stands at both ends.
+    # Every run of other characters becomes one blank, which also stands at both ends.
     starts_gap = ~letter
     starts_gap[1:] &= letter[:-1]
     kept = letter | starts_gap
-    chars = np.where(letter, codes, 0)[kept].astype(np.int64)
-    chars = np.concatenate(([0] if chars[0] else [], chars, [0] if chars[-1] else [])).astype(np.int64)
+    chars = np.where(letter, codes, _BLANK)[kept].astype(np.int64)
+    ends = [[_BLANK] if c != _BLANK else [] for c in (chars[0], chars[-1])]
+    chars = np.concatenate((ends[0], chars, ends[1])).astype(np.int64)
     pairs = (chars[:-1] << _BITS) | chars[1:]
     triples = (pairs[:-1] << _BITS) | chars[2:]
-    grams = np.sort(np.concatenate((chars[chars > 0], pairs, triples)))
+    grams = np.sort(np.concatenate((chars[chars != _BLANK], pairs, triples)))
     first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
     return grams[first], np.diff(np.append(first, len(grams)))
 
