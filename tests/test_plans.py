@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from wattline.plans import area_load, meters
+from wattline.plans.storage import written_once
 
 
 def _plan(df) -> str:
@@ -60,3 +61,16 @@ def test_trailing_demand_filters_the_history_without_shuffling_it(spark, sf0001)
 def test_delivery_time_filter_reaches_parquet_scan(spark, sf0001):
     batch = meters.typed_readings(spark, sf0001).where(F.col("received_at") > F.timestamp_seconds(F.lit(1_704_100_000)))
     assert "GreaterThan(received_at" in _plan(batch)
+
+
+def test_rows_written_once_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    rows = written_once(spark.range(50).mapInPandas(count, "id long"), "computed_once")
+    assert rows.count() == 50 and rows.agg({"id": "sum"}).first()[0] == 1225
+    assert seen.value == 50

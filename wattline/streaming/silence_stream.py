@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.plans.storage import read_stored
+from wattline.plans.storage import read_stored, written_once
 from wattline.streaming.load_stream import latest_version, version_path
 from wattline.streaming.meter_stream import read_delivered
 
@@ -64,7 +64,7 @@ def silence_stream(spark: SparkSession, landing: str, root: str, silent_after: i
         new = deliveries_as_stretches(batch, silent_after)
         previous = latest_version(session, root, batch_id)
         known = new if previous is None else session.read.parquet(previous).unionByName(new)
-        merged = merge_stretches(known, silent_after).checkpoint()
+        merged = written_once(merge_stretches(known, silent_after), "delivery_stretches")
         present = merged.agg(F.unix_micros(F.max("last"))).first()[0]
         resumed = F.lead("start").over(Window.partitionBy("meter_id").orderBy("start"))
         limit = F.timestamp_micros(F.lit(present).cast("long")) - _hours(settled_after)
