@@ -149,3 +149,20 @@ def test_training_uses_every_labelled_row_in_any_time_zone(spark, monkeypatch):
             monkeypatch.undo()
             time.tzset()
         assert (got.n_train, got.n_test) == want
+
+
+def test_training_does_not_depend_on_how_rows_are_dealt(spark):
+    # Enough rows that split candidates come from a sample.
+    rows = spark.range(12_000).select(F.lit("A").alias("area"), F.timestamp_seconds(F.col("id") * 3600).alias("ts"),
+                                      array_to_vector(F.array(F.sin("id"), F.cos(F.col("id") * 3))).alias("features"),
+                                      (F.sin("id") * F.cos(F.col("id") * 3)).alias("target"))
+    sc, trees = spark.sparkContext, []
+    for parts in (3, 60):
+        sc.setJobGroup(f"training-{parts}", "")
+        trees.append(fc.fit_trees(rows.repartition(parts), max_iter=3, max_depth=3, step_size=0.2).toDebugString.split("\n", 1)[1])
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert trees[0] == trees[1]
+    # Few stages have a task for each of the 60 parts: those before the rows are dealt anew.
+    tracker = sc.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("training-60") for s in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numTasks >= 60 for s in stages if (info := tracker.getStageInfo(s))) <= 4 < len(stages)
