@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from wattline.operators.cleaning import clean_readings
 from wattline.plans import area_load, meters
 from wattline.plans.storage import written_once
 
@@ -54,6 +55,12 @@ def test_current_readings_are_sorted_once(spark, sf0001):
     assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
 
 
+def test_cleaning_shuffles_the_readings_once(spark, sf0001):
+    rated = spark.createDataFrame([(1, 5.0)], "meter_id long, capacity_mw double")
+    plan = _plan(clean_readings(meters.current_readings(spark, sf0001, ("meter_id",)), F.broadcast(rated)))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_trailing_demand_filters_the_history_without_shuffling_it(spark, sf0001):
     assert "Exchange hashpartitioning" not in _plan(area_load.trailing_24h_demand(spark, sf0001))
 

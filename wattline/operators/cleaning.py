@@ -38,8 +38,8 @@ def clean_readings(current: DataFrame, meters: DataFrame, factor: float = CAPACI
     of a meter at most ``longest_hours`` apart, each full hour after the first gets a
     load on the straight line between them, and the first one's area.
 
-    Both kinds come from one pass: neighbours are found within each kind, over the one
-    shuffle by meter.  A meter has at most one reading per time, so its share of a task
+    Both kinds come from one pass: neighbours are found within each kind, over one
+    shuffle by meter, or none if ``current`` has each meter's readings together.  A meter has at most one reading per time, so its share of a task
     is bounded by the time covered.
     """
     rated = current.where(F.col("mw").isNotNull()).join(meters.select("meter_id", "capacity_mw"), "meter_id", "left")

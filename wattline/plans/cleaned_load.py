@@ -23,7 +23,7 @@ def _areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write plausible readings with short gaps estimated, and a quarantine; return the readings."""
-    cleaned = cleaning.clean_readings(current_readings(spark, data_dir), _meters(spark, data_dir))
+    cleaned = cleaning.clean_readings(current_readings(spark, data_dir, ("meter_id",)), _meters(spark, data_dir))
     readings, _ = cleaning.write_clean_readings(cleaned, run_dir(spark, "clean_meter_readings"))
     return read_stored(spark, readings, cleaning.CLEAN_SCHEMA)
 
