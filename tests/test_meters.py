@@ -115,6 +115,18 @@ def test_a_stop_between_any_two_steps_loses_nothing(spark, monkeypatch, stop_at)
     assert got == _rows_of(meters.hourly_area_load(spark, folder))
 
 
+def test_each_reading_is_parsed_in_its_own_batch_only(spark, monkeypatch):
+    folder, split, parsed = _meter_folder(spark, ROWS), meters.mr.split_readings, []
+
+    def counting(raw, **how):
+        parsed.append(raw.count())
+        return split(raw, **how)
+
+    monkeypatch.setattr(meters.mr, "split_readings", counting)
+    meters.incremental_hourly_area_load(spark, folder, n_batches=3)
+    assert len(parsed) == 3 and sum(parsed) == len(ROWS)
+
+
 def test_a_batch_sums_only_the_hours_it_touches(spark):
     typed, root = _typed(spark), tempfile.mkdtemp(prefix="wattline-touched-", dir="/tmp")
     current, hourly = current_table(spark, f"{root}/cur"), hourly_table(spark, f"{root}/hourly")
