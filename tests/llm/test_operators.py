@@ -10,11 +10,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattline.llm import (byte_tokens, language, language_model, line_chunks, minhash, packing, quality, subwords,
+from wattline.llm import (byte_tokens, language, language_model, line_chunks, minhash, packing, quality, subwords, tables,
                           transcripts, vectors, warc)
 from wattline.plans.storage import run_dir
 
@@ -318,6 +319,12 @@ def test_model_beats_independent_words_and_sums_to_one(docs, none, texts):
     assert every[language_model.words_of(BYTE_LEVEL).begins].sum(0) == pytest.approx(begin[0], abs=1e-3)
 
 
+def test_stored_tables_are_well_compressed(spark):
+    files = tables.stored(spark.range(10), "compressed").inputFiles()
+    kinds = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression for f in files}
+    assert kinds == {"ZSTD"}
+
+
 def test_next_words_have_probabilities_of_at_most_one_together():
     reader, rng = language_model.words_of(BYTE_LEVEL), np.random.default_rng(8)
     # Counts in which nearly all words are letters of which many begin longer words.

@@ -25,7 +25,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
 
 def _stored_at(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    # These tables often hold whole texts or token ids and stay until their readers are done.
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
