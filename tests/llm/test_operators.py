@@ -319,6 +319,18 @@ def test_model_beats_independent_words_and_sums_to_one(docs, none, texts):
     assert every[language_model.words_of(BYTE_LEVEL).begins].sum(0) == pytest.approx(begin[0], abs=1e-3)
 
 
+def test_counts_are_handed_on_before_they_fill_the_memory(docs, monkeypatch):
+    def counts():
+        parts = language_model.gather_counts(docs.coalesce(1), BYTE_LEVEL)
+        return parts.count(), {tuple(r) for r in parts.groupBy("word", "triple").agg(F.sum("n")).collect()}
+
+    rows, whole = counts()
+    monkeypatch.setattr(language_model, "IDS_AT_ONCE", 50)
+    monkeypatch.setattr(language_model, "WORDS_AT_ONCE", 20)
+    more_rows, parted = counts()
+    assert more_rows > rows and parted == whole
+
+
 def test_stored_tables_are_well_compressed(spark):
     files = tables.stored(spark.range(10), "compressed").inputFiles()
     kinds = {pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(0).column(0).compression for f in files}

@@ -19,7 +19,7 @@ import functools
 import os
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +45,8 @@ ROUNDS = 2
 BATCH = 256
 # Words that make up more than one in so many are sent to all tasks, so there are no more of them than this; the others' counts are joined.
 FREQUENT = 1_000_000
+# A task keeps about so many neighbouring ids, and different words, before it hands on their counts.
+IDS_AT_ONCE, WORDS_AT_ONCE = 12_000_000, 500_000
 # Texts that are scored at once.
 SLICE = 256
 # So many of the most frequent pairs of ids have their own probabilities of the next id.
@@ -60,7 +62,6 @@ class Words:
         model = encoder(tokenizer, VOCABULARY)
         self.begins = np.array([model.model.decode_single_token_bytes(i)[:1] == b" " for i in range(VOCABULARY)] + [True, False])
         self.ids = Memo(lambda word: array("H", model.encode_piece(" " + word.decode("utf-8", "replace"))).tobytes())
-        self.hashes = Memo(lambda word: xxhash.xxh64_digest(word))
 
     def read(self, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The words of a text, its ids with ``END`` on both ends, and where each word's ids begin, the last ``END`` being a word."""
@@ -76,8 +77,8 @@ def words_of(tokenizer: str) -> Words:
     return Words(tokenizer)
 
 
-def _hashes(words, memo: Memo) -> np.ndarray:
-    return np.frombuffer(b"".join(map(memo.__getitem__, words)), np.int64)
+def _hashes(words: Iterable[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.int64)
 
 
 def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
@@ -88,25 +89,34 @@ def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
         kinds = {"word": pa.int64(), "triple": pa.int64(), "n": pa.int64()}
         return pa.RecordBatch.from_pydict({k: columns.get(k, pa.nulls(rows, kind)) for k, kind in kinds.items()})
 
-    def words_table(counts: Counter, memo: Memo) -> pa.RecordBatch:
-        return table(len(counts), word=pa.array(_hashes(counts, memo)), n=pa.array(counts.values(), pa.int64()))
+    def words_table(counts: Counter) -> pa.RecordBatch:
+        return table(len(counts), word=pa.array(_hashes(counts)), n=pa.array(counts.values(), pa.int64()))
+
+    def triples_table(triples: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(triples)
+        triples.clear()
+        keys.sort()
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        return table(len(starts), triple=pa.array(keys[starts].astype(np.int64)), n=pa.array(np.diff(starts, append=len(keys))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts = words_of(tokenizer), Counter()
+        reader, counts, triples, waiting = words_of(tokenizer), Counter(), [], 0
         for batch in batches:
-            triples = []
             for t in batch.column(0):
                 words, ids, _ = reader.read(t.as_py())
                 counts.update(words)
                 triples.append(_triples(np.concatenate(([BEFORE], ids))))
-            if triples:
-                keys, n = np.unique(np.concatenate(triples), return_counts=True)
-                yield table(len(keys), triple=pa.array(keys), n=pa.array(n))
-            if len(counts) > 500_000:
-                yield words_table(counts, reader.hashes)
-                counts.clear()
+                waiting += len(ids)
+                if waiting >= IDS_AT_ONCE:
+                    yield triples_table(triples)
+                    waiting = 0
+                if len(counts) >= WORDS_AT_ONCE:
+                    yield words_table(counts)
+                    counts.clear()
+        if triples:
+            yield triples_table(triples)
         if counts:
-            yield words_table(counts, reader.hashes)
+            yield words_table(counts)
 
     return docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(run, "word long, triple long, n long")
 
@@ -123,8 +133,9 @@ def training_windows(ids: np.ndarray) -> np.ndarray:
 
 
 def _triples(ids: np.ndarray) -> np.ndarray:
-    """One number for each three ids in a row."""
-    return (ids[:-2].astype(np.int64) * IDS + ids[1:-1]) * IDS + ids[2:]
+    """One number for each three ids in a row; 32 bits hold it."""
+    ids = ids.astype(np.int32)
+    return (ids[:-2] * IDS + ids[1:-1]) * IDS + ids[2:]
 
 
 def next_id_probabilities(pairs: np.ndarray) -> np.ndarray:
@@ -402,7 +413,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str
         ids, places, starts, n, hashes, first = [], [], [], [], [], 0
         for t in texts:
             words, encoded, begins = reader.read(t.as_py())
-            hashes.append(np.append(_hashes(words, reader.hashes), 0))
+            hashes.append(np.append(_hashes(words), 0))
             at = np.searchsorted(frequent, hashes[-1])
             places.append(np.where((padded[at] == hashes[-1]) & (at < len(frequent)), at, -1))
             places[-1][-1] = len(frequent)
