@@ -384,6 +384,58 @@ def test_attention_trains_on_every_id_with_what_stands_before_it():
     assert (found[:, block + 1 :] != before).sum() == sum(len(read(t)[1]) - 1 for t in texts)
 
 
+def test_each_different_word_is_looked_up_once():
+    reader = language_model.Words(BYTE_LEVEL)
+    looked_up, known = [], reader.ids
+
+    class Watched(dict):
+        def __missing__(self, word):
+            looked_up.append(word)
+            return known[word]
+
+    reader.ids = Watched()
+    # Made-up texts with other white space than blanks, also at their ends.
+    texts = ["", "  ", " The cat\tsaw the CAT ", "\n\n\u00c4hre \u00e4hre\u00a0x\x0b", "the end"]
+    found = reader.read_all(pa.array(texts))
+    words = [t.encode().lower().split() for t in texts]
+    assert sorted(w for w in looked_up if w) == sorted({w for ws in words for w in ws})
+    bounds = found.word_bounds()
+    assert [[found.words[c] for c in found.codes[a : b - 1]] for a, b in zip(bounds, bounds[1:])] == words
+    for ids, ws in zip(found.texts(), words, strict=True):
+        assert ids.tobytes() == np.concatenate([[language_model.END], *(np.frombuffer(known[w], np.uint16) for w in ws), [language_model.END]]).astype(np.int32).tobytes()
+
+
+def test_attention_learns_by_its_gradient_and_scores_as_it_was_trained():
+    rng, block = np.random.default_rng(9), language_model.BLOCK
+    # Made-up ids of three texts.
+    windows = np.concatenate([language_model.training_windows(rng.integers(0, 50, n)) for n in (70, 5, 40)])
+    before, following = windows[:, :-1], windows[:, block + 1 :]
+    classes = np.where(following == language_model.BEFORE, -1, following % language_model.CLASSES)
+    prior = np.log(rng.dirichlet(np.ones(language_model.CLASSES), following.shape)).astype(np.float32)
+    model = language_model.Attention.fresh()
+
+    def loss(flat):
+        logits = prior.astype(float) + model.filled(flat).attend(before)[0] @ model.filled(flat).output
+        logs = logits - np.log(np.exp(logits).sum(2, keepdims=True))
+        return -np.take_along_axis(logs, classes[..., None], 2)[..., 0][classes >= 0].mean()
+
+    at, gradient = model.flat(), model.gradient(before, classes, prior).flat()
+    parts = np.split(np.arange(len(at)), np.cumsum([x.size for x in vars(model).values()])[:-1])
+    for part in parts:
+        step = np.zeros_like(at)
+        step[part] = gradient[part] / np.linalg.norm(gradient[part]) * 0.05
+        assert (loss(at + step) - loss(at - step)) / 0.1 == pytest.approx(np.linalg.norm(gradient[part]), rel=0.02)
+
+    pairs = rng.integers(0, 3, (language_model.IDS,) * 2).astype(float)
+    table = language_model.smooth_counts(pairs, np.array([5]), np.ones((1, language_model.IDS)), language_model.words_of(BYTE_LEVEL).begins)
+    found, _ = language_model.LanguageModel(model, table)._log_next(before, following)
+    contexts = table.contexts(before[:, block - 1 : -1], before[:, block:])
+    shift = model.attend(before)[0] @ model.output
+    total = np.log(np.exp(shift + table.prior[contexts]).sum(2))
+    expected = np.take_along_axis(shift, table.classes[following][..., None], 2)[..., 0] - total + table.logs[contexts, following]
+    assert found[classes >= 0] == pytest.approx(expected[classes >= 0], abs=1e-4)
+
+
 def test_transcripts_recover_roles(spark):
     # Made-up chats; every fourth speaker marker is missing.
     def chat(seed):

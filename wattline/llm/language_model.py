@@ -18,12 +18,12 @@ from __future__ import annotations
 import functools
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ ROUNDS = 2
 BATCH = 256
 # Words that make up more than one in so many are sent to all tasks, so there are no more of them than this; the others' counts are joined.
 FREQUENT = 1_000_000
-# A task keeps about so many neighbouring ids, and different words, before it hands on their counts.
+# A task keeps about so many neighbouring ids, and different words, before it hands on their counts. It reads texts of about so many bytes at once.
 IDS_AT_ONCE, WORDS_AT_ONCE = 12_000_000, 500_000
 # Texts that are scored at once.
 SLICE = 256
@@ -55,6 +55,34 @@ CONTEXTS = 8192
 PAIR_BORROWS = 3
 
 
+@dataclass
+class Reading:
+    """Texts as words and ids, one text after the other."""
+
+    words: list[bytes]  # the different ones
+    codes: np.ndarray  # which of them each word is; their number where a text ends
+    ids: np.ndarray  # of all texts, with END before, between and after them
+    starts: np.ndarray  # where the ids of each word and end begin, from the second id
+
+    def word_bounds(self) -> np.ndarray:
+        """The first word of each text, and the number of all words with the ends."""
+        return np.concatenate(([0], np.flatnonzero(self.codes == len(self.words)) + 1))
+
+    def texts(self) -> list[np.ndarray]:
+        """The ids of each text with ``END`` on both ends."""
+        ends = np.concatenate(([0], self.starts[self.word_bounds()[1:] - 1] + 1))
+        return [self.ids[a : b + 1] for a, b in zip(ends, ends[1:])]
+
+
+def text_runs(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Neighbouring texts of about ``size`` bytes together, or a longer one."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
+            yield texts.slice(a, b - a)
+
+
 class Words:
     """Subword ids and a 64-bit hash of each white-space separated word, ASCII letters lower-cased."""
 
@@ -63,12 +91,27 @@ class Words:
         self.begins = np.array([model.model.decode_single_token_bytes(i)[:1] == b" " for i in range(VOCABULARY)] + [True, False])
         self.ids = Memo(lambda word: array("H", model.encode_piece(" " + word.decode("utf-8", "replace"))).tobytes())
 
+    def read_all(self, texts: pa.Array) -> Reading:
+        """The words and ids of texts; each different word is encoded once."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        codes = np.insert(coded.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy()), len(words))
+        # White space at the ends of a text leaves empty words there.
+        if b"" in words:
+            codes = codes[codes != words.index(b"")]
+        parts = [*map(self.ids.__getitem__, words), array("H", [END]).tobytes()]
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 2
+        n = lengths[codes]
+        starts = np.cumsum(n) - n
+        at = np.repeat(((np.cumsum(lengths) - lengths)[codes] - starts).astype(np.int32), n)
+        at += np.arange(len(at), dtype=np.int32)
+        return Reading(words, codes, np.concatenate(([END], np.frombuffer(b"".join(parts), np.uint16)[at]), dtype=np.int32), starts)
+
     def read(self, text: str) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The words of a text, its ids with ``END`` on both ends, and where each word's ids begin, the last ``END`` being a word."""
-        words = text.encode("utf-8", "replace").lower().split()
-        parts = list(map(self.ids.__getitem__, words))
-        ids = np.concatenate(([END], np.frombuffer(b"".join(parts), np.uint16), [END])).astype(np.int32)
-        return words, ids, np.concatenate(([0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) // 2)))
+        found = self.read_all(pa.array([text], pa.string()))
+        return [found.words[c] for c in found.codes[:-1]], found.ids, found.starts
 
 
 @functools.cache
@@ -82,15 +125,24 @@ def _hashes(words: Iterable[bytes]) -> np.ndarray:
 
 
 def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """One pass over the training texts: partial counts of words (``word``, a hash) and of three
-    neighbouring ids (``triple``), each with ``n``."""
+    """One pass over the training texts: their ``ids`` with the ``round`` that trains on them, and partial
+    counts of words (``word``, a hash) and of three neighbouring ids (``triple``), each with ``n``."""
+    kinds = {"word": pa.int64(), "triple": pa.int64(), "n": pa.int64(), "round": pa.int32(), "ids": pa.binary()}
 
     def table(rows: int, **columns: pa.Array) -> pa.RecordBatch:
-        kinds = {"word": pa.int64(), "triple": pa.int64(), "n": pa.int64()}
         return pa.RecordBatch.from_pydict({k: columns.get(k, pa.nulls(rows, kind)) for k, kind in kinds.items()})
 
-    def words_table(counts: Counter) -> pa.RecordBatch:
-        return table(len(counts), word=pa.array(_hashes(counts)), n=pa.array(counts.values(), pa.int64()))
+    def ids_table(found: Reading, rounds: pa.Array) -> pa.RecordBatch:
+        # Each text has its last END, not the one before it.
+        ends = found.starts[found.word_bounds()[1:] - 1] + 1
+        buffers = [None, pa.py_buffer(np.append(0, 2 * ends).astype(np.int32)), pa.py_buffer(found.ids[1:].astype(np.uint16))]
+        return table(len(ends), round=rounds, ids=pa.Array.from_buffers(pa.binary(), len(ends), buffers))
+
+    def words_table(words: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, n = map(np.concatenate, zip(*words))
+        words.clear()
+        hashes, at = np.unique(hashes, return_inverse=True)
+        return table(len(hashes), word=pa.array(hashes), n=pa.array(np.bincount(at, n, len(hashes)).astype(np.int64)))
 
     def triples_table(triples: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.concatenate(triples)
@@ -100,25 +152,28 @@ def gather_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFr
         return table(len(starts), triple=pa.array(keys[starts].astype(np.int64)), n=pa.array(np.diff(starts, append=len(keys))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, counts, triples, waiting = words_of(tokenizer), Counter(), [], 0
+        reader, words, triples = words_of(tokenizer), [], []
         for batch in batches:
-            for t in batch.column(0):
-                words, ids, _ = reader.read(t.as_py())
-                counts.update(words)
-                triples.append(_triples(np.concatenate(([BEFORE], ids))))
-                waiting += len(ids)
-                if waiting >= IDS_AT_ONCE:
+            done = 0
+            for texts in text_runs(batch.column(0), IDS_AT_ONCE):
+                found = reader.read_all(texts)
+                yield ids_table(found, batch.column(1).slice(done, len(texts)))
+                done += len(texts)
+                n = np.bincount(found.codes, minlength=len(found.words))[: len(found.words)]
+                words.append((_hashes(found.words)[n > 0], n[n > 0]))
+                triples.append(_triples(found.ids))
+                if sum(map(len, triples)) >= IDS_AT_ONCE:
                     yield triples_table(triples)
-                    waiting = 0
-                if len(counts) >= WORDS_AT_ONCE:
-                    yield words_table(counts)
-                    counts.clear()
+                if sum(len(n) for _, n in words) >= WORDS_AT_ONCE:
+                    yield words_table(words)
         if triples:
             yield triples_table(triples)
-        if counts:
-            yield words_table(counts)
+        if words:
+            yield words_table(words)
 
-    return docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(run, "word long, triple long, n long")
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.select("text", F.pmod(F.xxhash64("text"), F.lit(ROUNDS)).cast("int"))
+    return texts.mapInArrow(run, "word long, triple long, n long, round int, ids binary")
 
 
 def training_windows(ids: np.ndarray) -> np.ndarray:
@@ -133,9 +188,10 @@ def training_windows(ids: np.ndarray) -> np.ndarray:
 
 
 def _triples(ids: np.ndarray) -> np.ndarray:
-    """One number for each three ids in a row; 32 bits hold it."""
-    ids = ids.astype(np.int32)
-    return (ids[:-2] * IDS + ids[1:-1]) * IDS + ids[2:]
+    """One number for each id but the first and the two before it in its text; 32 bits hold it."""
+    last = ids[:-1]
+    before = np.where(last == END, np.int32(BEFORE), np.roll(last, 1))
+    return (before * IDS + last) * IDS + ids[1:]
 
 
 def next_id_probabilities(pairs: np.ndarray) -> np.ndarray:
@@ -170,8 +226,10 @@ def id_classes(pairs: np.ndarray, begins: np.ndarray, seed: int = 0) -> np.ndarr
     return classes
 
 
-# An id sees itself and what stands before it.
-_NOT_LATER = np.tri(BLOCK, 2 * BLOCK, BLOCK, dtype=np.float32)
+# An id sees itself and what stands before it; added to the others' weights before their exponential, this leaves nothing of them.
+_LATER = np.where(np.tri(BLOCK, 2 * BLOCK, BLOCK, dtype=bool), 0, -np.inf).astype(np.float32)
+# The numbers in a flat table of each id's row.
+_ROWS = np.arange(IDS * WIDTH).reshape(IDS, WIDTH)
 _ONES = np.ones(2 * BLOCK, np.float32)
 # Sums over the classes of ids that begin words, and over all.
 _BEGIN_OR_ANY = np.stack((np.arange(CLASSES) < CLASSES // 2, np.ones(CLASSES)), 1).astype(np.float32)
@@ -199,37 +257,65 @@ class Attention:
 
     def filled(self, flat: np.ndarray) -> Attention:
         sizes = np.cumsum([x.size for x in vars(self).values()])[:-1]
-        return Attention(*[p.reshape(x.shape).astype(np.float32) for p, x in zip(np.split(flat, sizes), vars(self).values())])
+        return Attention(*[p.reshape(x.shape).astype(np.float32, copy=False) for p, x in zip(np.split(flat, sizes), vars(self).values())])
 
     def attend(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For windows of two blocks: what the ids of the second block gather, and the steps to it."""
+        """For windows of two blocks: what the ids of the second block gather, and the steps to it.
+
+        ``BEFORE`` fills the whole first block of a window or none of it.
+        """
         q, k, v = self.query.take(windows[:, BLOCK:], 0), self.key.take(windows, 0), self.value.take(windows, 0)
-        weights = (q * np.float32(WIDTH**-0.5)) @ k.transpose(0, 2, 1)
-        weights += self.place
+        q *= np.float32(WIDTH**-0.5)
+        weights = q @ _turned(k)
+        weights += self.place + _LATER
         np.exp(np.minimum(weights, np.float32(50), out=weights), out=weights)
-        weights *= _NOT_LATER
-        weights[:, :, :BLOCK] *= (windows[:, None, :BLOCK] != BEFORE)
-        weights /= (weights @ _ONES)[..., None]
+        weights[windows[:, 0] == BEFORE, :, :BLOCK] = 0
+        weights /= _row_sums(weights)
         return weights @ v, weights, q, k, v
 
     def gradient(self, windows: np.ndarray, targets: np.ndarray, prior: np.ndarray) -> Attention:
-        """Gradient of the mean cross-entropy of the classes ``targets`` (-1: none); ``prior``: their log probabilities by the counts."""
+        """Gradient of the mean cross-entropy of the classes ``targets`` (-1: none); ``prior``: their log probabilities by the counts.
+
+        The windows follow each other as :func:`training_windows` has them, text after text.
+        """
         gathered, weights, q, k, v = self.attend(windows)
-        logits = prior + gathered @ self.output
-        logits = np.exp(logits - logits.max(2, keepdims=True))
-        wrong = logits / logits.sum(2, keepdims=True)
-        np.put_along_axis(wrong, targets[..., None], np.take_along_axis(wrong, targets[..., None], 2) - 1, 2)
-        counted = targets >= 0
-        wrong *= (counted / np.float32(counted.sum())).astype(np.float32)[..., None]
-        d_gathered = wrong @ self.output.T
-        d_weights = d_gathered @ v.transpose(0, 2, 1)
-        d_scores = weights * (d_weights - (d_weights * weights).sum(2, keepdims=True))
-        scale = np.float32(WIDTH**-0.5)
-        places = windows[..., None] * WIDTH + np.arange(WIDTH)
-        per_id = lambda at, x: np.bincount(at.ravel(), x.ravel(), IDS * WIDTH).reshape(IDS, WIDTH)
+        wrong = _times(gathered, self.output)
+        wrong += prior
+        np.exp(np.clip(wrong, np.float32(-60), np.float32(60), out=wrong), out=wrong)
+        counted = (targets >= 0).astype(np.float32)[..., None]
+        counted /= counted.sum()
+        wrong *= counted / _row_sums(wrong)
+        wrong.reshape(-1, CLASSES)[np.arange(targets.size), targets.ravel()] -= counted.ravel()
+        d_gathered = _times(wrong, self.output.T)
+        d_scores = d_gathered @ _turned(v)
+        d_scores -= _row_sums(d_gathered * gathered)
+        d_scores *= weights
+        places = _ROWS.take(np.concatenate((windows[:1, :BLOCK], windows[:, BLOCK:])), 0)
+        per_id = lambda at, x: np.bincount(at.ravel(), x.ravel(), IDS * WIDTH).reshape(IDS, WIDTH).astype(np.float32)
+
+        def per_key(x: np.ndarray) -> np.ndarray:
+            # A block is also the first one of the next window, unless that begins a text; then its part is 0.
+            blocks = np.concatenate((x[:1, :BLOCK], x[:, BLOCK:]))
+            blocks[1:-1] += x[1:, :BLOCK]
+            return per_id(places, blocks)
+
         return Attention(
-            per_id(places[:, BLOCK:], d_scores @ k * scale), per_id(places, d_scores.transpose(0, 2, 1) @ q * scale),
-            per_id(places, weights.transpose(0, 2, 1) @ d_gathered), d_scores.sum(0), gathered.reshape(-1, WIDTH).T @ wrong.reshape(-1, CLASSES))
+            per_id(places[1:], d_scores @ k) * np.float32(WIDTH**-0.5), per_key(d_scores.transpose(0, 2, 1) @ q),
+            per_key(weights.transpose(0, 2, 1) @ d_gathered), d_scores.sum(0), gathered.reshape(-1, WIDTH).T @ wrong.reshape(-1, CLASSES))
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed; products with a copy are several times faster than with a view."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """All windows' rows times ``matrix``, as one product."""
+    return (x.reshape(-1, x.shape[2]) @ matrix).reshape(*x.shape[:2], -1)
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return _times(x, _ONES[: x.shape[2], None])
 
 
 @dataclass
@@ -261,25 +347,31 @@ def smooth_counts(pairs: np.ndarray, frequent: np.ndarray, following: np.ndarray
 
 def train_on(model: Attention, parts: Iterator[np.ndarray], counts: Counts, rate: float) -> tuple[Attention, int]:
     """One pass over ``parts`` of :func:`training_windows` by Adam, in ever smaller steps, and how many windows there were."""
-    at, mean, spread, seen = model.flat(), 0.0, 0.0, 0
+    at, mean, spread, seen = model.flat(), np.float32(0), np.float32(0), 0
     for step, part in enumerate(parts):
-        prior = counts.prior[counts.contexts(part[:, BLOCK - 1 : -2], part[:, BLOCK:-1])]
+        prior = counts.prior.take(counts.contexts(part[:, BLOCK - 1 : -2], part[:, BLOCK:-1]), 0)
         following = part[:, BLOCK + 1 :]
         g = model.gradient(part[:, :-1], np.where(following == BEFORE, -1, counts.classes[following]), prior).flat()
         mean, spread = 0.9 * mean + 0.1 * g, 0.99 * spread + 0.01 * g * g
         step_rate = rate / (1 + step / 100) ** 0.5
-        at = at - step_rate * (mean / (1 - 0.9 ** (step + 1))) / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
+        at = at - step_rate / (1 - 0.9 ** (step + 1)) * mean / (np.sqrt(spread / (1 - 0.99 ** (step + 1))) + 1e-8)
         model = model.filled(at)
         seen += len(part)
     return model, seen
 
 
-def _window_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[np.ndarray]:
-    """All training windows of the texts, ``BATCH`` at a time."""
-    reader, waiting, n = words_of(tokenizer), [], 0
+def _window_batches(batches: Iterator[pa.RecordBatch], tokenizer: str | None = None) -> Iterator[np.ndarray]:
+    """All training windows of the texts, ``BATCH`` at a time; without a tokenizer, of texts' ids as :func:`gather_counts` gives them."""
+
+    def texts(column: pa.Array) -> Iterator[np.ndarray]:
+        if tokenizer is None:
+            return (np.concatenate(([END], np.frombuffer(t.as_buffer(), np.uint16))) for t in column)
+        return (t for run in text_runs(column, IDS_AT_ONCE) for t in words_of(tokenizer).read_all(run).texts())
+
+    waiting, n = [], 0
     for batch in batches:
-        for t in batch.column(0):
-            waiting.append(training_windows(reader.read(t.as_py())[1]))
+        for t in texts(batch.column(0)):
+            waiting.append(training_windows(t))
             n += len(waiting[-1])
             if n >= BATCH:
                 windows = np.concatenate(waiting)
@@ -290,23 +382,23 @@ def _window_batches(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterat
         yield np.concatenate(waiting)
 
 
-def train_attention(texts: DataFrame, tokenizer: str, counts: Counts) -> Attention:
-    """Every task trains on all ids of its ``text``s; the mean of the tasks' models starts the next round, on other texts.
+def train_attention(gathered: DataFrame, counts: Counts) -> Attention:
+    """Every task trains on all ``ids`` of its texts; the mean of the tasks' models starts the next round, on other texts.
 
     The means are taken by Spark, so what reaches the driver is one model a round.
     """
     model = Attention.fresh()
-    known = texts.sparkSession.sparkContext.broadcast(counts)
+    known = gathered.sparkSession.sparkContext.broadcast(counts)
     for k in range(ROUNDS):
         start = model
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trained, weight = train_on(start, _window_batches(batches, tokenizer), known.value, 0.01 / (k + 1))
+            trained, weight = train_on(start, _window_batches(batches), known.value, 0.01 / (k + 1))
             if weight:
                 flat = trained.flat().astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"i": np.arange(len(flat), dtype=np.int32), "x": flat * weight, "w": np.full(len(flat), float(weight))})
 
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        share = gathered.where(F.col("round") == k).select("ids")
         means = share.mapInArrow(run, "i int, x double, w double").groupBy("i").agg((F.sum("x") / F.sum("w")).alias("x")).toPandas()
         if len(means):
             model = model.filled(means.sort_values("i")["x"].to_numpy())
@@ -320,6 +412,11 @@ class LanguageModel:
     attention: Attention
     counts: Counts
 
+    @functools.cached_property
+    def heed(self) -> np.ndarray:
+        """How much each id heeds each other one, wherever they stand; looked up, this costs less than :meth:`Attention.attend`."""
+        return np.exp(np.minimum(self.attention.query @ self.attention.key.T * np.float32(WIDTH**-0.5), np.float32(40)))
+
     def log_probability(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of every id but the first of texts, which begin and end with ``END``, and of any word's beginning there."""
         # Every text is cut into blocks; its last one is filled up with END, which isn't scored.
@@ -352,15 +449,21 @@ class LanguageModel:
     def _log_next(self, windows: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of the id ``following`` each id of the windows' second block, and of any id that begins a word."""
         contexts = self.counts.contexts(windows[:, BLOCK - 1 : -1], windows[:, BLOCK:])
-        shift = self.attention.attend(windows)[0] @ self.attention.output
-        own = np.take_along_axis(shift, self.counts.classes[following][..., None], 2)[..., 0]
+        windows = windows.astype(np.intp)
+        weights = self.heed.ravel().take(windows[:, BLOCK:, None] * IDS + windows[:, None], mode="clip")
+        weights *= np.exp(np.minimum(self.attention.place, np.float32(40)) + _LATER)
+        weights[windows[:, 0] == BEFORE, :, :BLOCK] = 0
+        gathered = weights @ self.attention.value.take(windows, 0)
+        gathered /= _row_sums(weights)
+        shift = _times(gathered, self.attention.output)
+        own = shift.ravel().take(np.arange(following.size).reshape(following.shape) * CLASSES + self.counts.classes.take(following))
         shift += self.counts.prior.take(contexts, 0)
-        every = np.log(np.exp(shift, out=shift) @ _BEGIN_OR_ANY)
-        return own - every[..., 1] + self.counts.logs[contexts, following], every[..., 0] - every[..., 1]
+        every = np.log(_times(np.exp(shift, out=shift), _BEGIN_OR_ANY))
+        return own - every[..., 1] + self.counts.logs.ravel().take(contexts * IDS + following), every[..., 0] - every[..., 1]
 
 
-def train_model(gathered: DataFrame, texts: DataFrame, tokenizer: str) -> LanguageModel:
-    """The model of the counts that :func:`gather_counts` stored and of the ``text``s they come from."""
+def train_model(gathered: DataFrame, tokenizer: str) -> LanguageModel:
+    """The model of the counts and the texts' ids that :func:`gather_counts` found."""
     triples = gathered.where("triple is not null").groupBy("triple").agg(F.sum("n").alias("n"))
     triples = stored(triples.withColumn("context", F.floor(F.col("triple") / IDS)), "triples")
 
@@ -379,7 +482,7 @@ def train_model(gathered: DataFrame, texts: DataFrame, tokenizer: str) -> Langua
     keys, n = counts_of(triples.join(chosen, "context", "left_semi"), F.col("triple"))
     following[np.searchsorted(frequent, keys // IDS), keys % IDS] = n
     counts = smooth_counts(pairs.reshape(IDS, IDS), frequent, following, words_of(tokenizer).begins)
-    return LanguageModel(train_attention(texts, tokenizer, counts), counts)
+    return LanguageModel(train_attention(gathered, counts), counts)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -393,7 +496,7 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str
     """
     spark = docs.sparkSession
     gathered = stored(gather_counts(training, tokenizer, text), "language_counts")
-    model = train_model(gathered, training.select(F.coalesce(F.col(text), F.lit("")).alias("text")), tokenizer)
+    model = train_model(gathered, tokenizer)
     counts = stored(gathered.where("word is not null").groupBy("word").agg(F.sum("n").alias("c")), "word_counts")
     n_ends = training.count()
     n_words, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
@@ -407,37 +510,39 @@ def score_texts(docs: DataFrame, training: DataFrame, tokenizer: str, text: str
     # The chance that the next word is one that the training texts have (Witten-Bell).
     known_share = total / (total + distinct + 1)
 
-    def score(texts: pa.Array) -> list[pa.Array]:
-        reader, (lm, frequent, seen) = words_of(tokenizer), shared.value
+    def score(found: Reading) -> Iterator[list[pa.Array]]:
+        lm, frequent, seen = shared.value
         logs, padded = np.log10((seen + 0.5) / divisor), np.append(frequent, 0)
-        ids, places, starts, n, hashes, first = [], [], [], [], [], 0
-        for t in texts:
-            words, encoded, begins = reader.read(t.as_py())
-            hashes.append(np.append(_hashes(words), 0))
-            at = np.searchsorted(frequent, hashes[-1])
-            places.append(np.where((padded[at] == hashes[-1]) & (at < len(frequent)), at, -1))
-            places[-1][-1] = len(frequent)
-            ids.append(encoded)
-            starts.append(begins + first)
-            first += len(encoded) - 1
-            n.append(len(words) + 1)
-        places, starts, begins = np.concatenate(places), np.concatenate(starts), np.concatenate(([0], np.cumsum(n)[:-1]))
+        hashes = np.append(_hashes(found.words), 0)
+        at = np.searchsorted(frequent, hashes)
+        places = np.where((padded[at] == hashes) & (at < len(frequent)), at, -1)
+        places[-1] = len(frequent)
+        texts, bounds = found.texts(), found.word_bounds()
+        for first in range(0, len(texts), SLICE):
+            some = bounds[first : first + SLICE + 1]
+            words = slice(some[0], some[-1])
+            codes, starts = found.codes[words], found.starts[words]
+            yield score_words(lm, logs, seen, texts[first : first + SLICE], hashes[codes], places[codes], starts - starts[0], found.ids[1:][starts], some - some[0])
+
+    def score_words(lm: LanguageModel, logs: np.ndarray, seen: np.ndarray, ids: list[np.ndarray], hashes: np.ndarray, places: np.ndarray,
+                    starts: np.ndarray, first_ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+        n, begins = np.diff(bounds), bounds[:-1]
         is_rare = places < 0
-        head, rest = lm.log_words(ids, starts, places == len(frequent))
+        head, rest = lm.log_words(ids, starts, places == len(seen) - 1)
         # What one occurrence of a word adds to its share among the words with its first id.
-        each = known_share / np.maximum(1, lm.counts.seen[np.concatenate([t[1:] for t in ids])[starts]])
+        each = known_share / np.maximum(1, lm.counts.seen[first_ids])
         rest += np.log(1 - known_share)
         counted = np.log(np.maximum(np.where(is_rare, 0, seen[places]) * each, 1e-300))
         whole = (head + np.where(is_rare, 0, np.logaddexp(rest, counted))) / np.log(10)
         per_text = lambda values: pa.array(np.add.reduceat(values, begins))
         offsets = np.concatenate(([0], np.cumsum(np.add.reduceat(is_rare.astype(np.int64), begins)))).astype(np.int32)
         rare = pa.StructArray.from_arrays(
-            [pa.array(x[is_rare]) for x in (np.concatenate(hashes), rest / np.log(10), np.log10(each))], names=["word", "spelled", "each"])
+            [pa.array(x[is_rare]) for x in (hashes, rest / np.log(10), np.log10(each))], names=["word", "spelled", "each"])
         return [pa.array(n, pa.int64()), per_text((~is_rare & (seen[places] > 0)).astype(np.int64)), per_text(np.where(is_rare, 0, logs[places])),
                 per_text(whole), pa.ListArray.from_arrays(pa.array(offsets), rare)]
 
     def run(texts: pa.Array) -> list[pa.Array]:
-        parts = [score(texts.slice(at, SLICE)) for at in range(0, len(texts), SLICE)]
+        parts = [part for run in text_runs(texts, IDS_AT_ONCE) for part in score(words_of(tokenizer).read_all(run))]
         return [pa.concat_arrays(columns) for columns in zip(*parts)] if parts else [pa.array([], kind) for kind in kinds]
 
     rare_kind = pa.list_(pa.struct([("word", pa.int64()), ("spelled", pa.float64()), ("each", pa.float64())]))
